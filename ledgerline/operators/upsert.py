@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from ledgerline.functions.columns import empty_as_null
 from ledgerline.functions.latest import as_of, latest_per_key
-from ledgerline.operators.keys import assign_surrogate_keys
+from ledgerline.operators.keys import assign_surrogate_keys, rank_by_key
 from ledgerline.schemas import SPECS, TableSpec
 
 
@@ -76,8 +76,12 @@ class UpsertResult:
 
 def upsert(target: DataFrame, staged: DataFrame, table: str, batch: Batch,
            parents: dict[str, DataFrame] | None = None,
-           held: DataFrame | None = None) -> UpsertResult:
-    """Apply one batch of staged rows (source column names) to a warehouse table."""
+           held: DataFrame | None = None, id_floor: int | None = None) -> UpsertResult:
+    """Apply one batch of staged rows (source column names) to a warehouse table.
+
+    ``target`` may be only the partitions the staged keys fall into; ``id_floor``
+    then gives the largest surrogate id of the whole table.
+    """
     spec = SPECS[table]
     parents = parents or {}
     if held is not None:
@@ -98,7 +102,10 @@ def upsert(target: DataFrame, staged: DataFrame, table: str, batch: Batch,
     held_back = (new.join(insertable.select(*wkey), wkey, "left_anti")
                  .select(*[F.col(spec.wname(c)).alias(c) for c in spec.columns]))
     if spec.surrogate:
-        insertable = assign_surrogate_keys(insertable, target, wkey[0], spec.surrogate)
+        if id_floor is None:
+            insertable = assign_surrogate_keys(insertable, target, wkey[0], spec.surrogate)
+        else:
+            insertable = rank_by_key(insertable, wkey[0], spec.surrogate, offset=id_floor)
     for col, expr in spec.on_insert:
         insertable = insertable.withColumn(col, F.expr(expr))
     insertable = insertable.withColumns(_stamps(batch))
