@@ -206,7 +206,8 @@ def _stack(branches: list[tuple[str, DataFrame, tuple[str, ...]]], key: str,
 
 
 def daily_customer_summary(star: SalesStar, day: dt.date, batch_no: int,
-                           load_time: dt.datetime) -> DataFrame:
+                           load_time: dt.datetime, stamp_day: dt.date | None = None
+                           ) -> DataFrame:
     """All six customer branches in one row per (day, customer), stamped with the batch.
 
     A measure takes its own branch's value when that branch has the pair (NULL
@@ -223,7 +224,7 @@ def daily_customer_summary(star: SalesStar, day: dt.date, batch_no: int,
                         .otherwise(F.lit(0)).cast(CUSTOMER_MEASURE_TYPES[m]).alias(m))
     return (stacked.groupBy("summary_date", key).agg(*aggs)
             .select("summary_date", key, *CUSTOMER_MEASURES,
-                    *batch_stamps(batch_no, day, load_time)))
+                    *batch_stamps(batch_no, stamp_day or day, load_time)))
 
 
 def _star_lines_orders(star: SalesStar, where: Column, day_col: str) -> DataFrame:
