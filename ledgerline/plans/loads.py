@@ -17,8 +17,8 @@ from ledgerline.functions.columns import midnight
 from ledgerline.functions.latest import current_as_of, latest_per_key
 from ledgerline.functions.materialize import materialize
 from ledgerline.operators.keys import rank_by_key
-from ledgerline.operators.upsert import (Batch, empty_table, resolve_managers, stage_changes,
-                                         upsert)
+from ledgerline.operators.upsert import Batch, empty_table, stage_changes, upsert
+from ledgerline.operators.upsert import resolve_managers as link_managers
 from ledgerline.schemas import LOAD_ORDER, SPECS
 from ledgerline.sources.tables import read_source
 
@@ -53,7 +53,7 @@ def load_batches(spark: SparkSession, source_dir: str, tables: tuple[str, ...],
             res = upsert(state[t], staged, t, batch, parents=state, held=held.get(t))
             table = res.table
             if t == "employees":
-                table = resolve_managers(table)
+                table = link_managers(table)
             state[t], held[t] = materialize(table), materialize(res.held)
     return state
 
@@ -101,7 +101,7 @@ def assign_surrogate_keys(spark: SparkSession, source_dir: str,
                     F.col("etl_batch_no").cast("int").alias("etl_batch_no")))
 
 
-def resolve_managers_job(spark: SparkSession, source_dir: str,
+def resolve_managers(spark: SparkSession, source_dir: str,
                          day: dt.date = DEFAULT_DAY) -> DataFrame:
     """Every employee with its id and its direct manager's id, over the whole table."""
     emp = current_as_of(read_source(spark, source_dir, "employees"), ["employeenumber"], day)
