@@ -110,8 +110,10 @@ def customer_balance(spark: SparkSession, source_dir: str, day: dt.date = YEAR_E
            .select("customernumber",
                    _money(F.coalesce("shipped", F.lit(0))).alias("shipped_amount"),
                    F.coalesce("paid", F.lit(0)).cast(SUM_AMOUNT).alias("paid_amount")))
-    return out.withColumn("balance",
-                          (F.col("shipped_amount") - F.col("paid_amount")).cast(SUM_AMOUNT))
+    # Subtract at decimal(36,8) so the result keeps all 8 decimals (38 digits would not).
+    exact = T.DecimalType(36, 8)
+    return out.withColumn("balance", (F.col("shipped_amount").cast(exact)
+                                      - F.col("paid_amount").cast(exact)).cast(SUM_AMOUNT))
 
 
 def credit_limit_exposure(spark: SparkSession, source_dir: str,

@@ -1,0 +1,309 @@
+"""Reference SQL (DuckDB dialect) stating what several jobs return, over views named
+like the source tables (``src_orders``, ``batch_calendar``, ...).  The tests run it
+beside the Spark jobs and compare the rows.
+
+Current images are picked with ``row_number()`` ordered by the update time and then
+every other column descending with NULLs last, i.e. the greatest row wins a tie.
+"""
+
+from __future__ import annotations
+
+# Source columns in table order, used to break ties between rows with equal times.
+COLUMNS = {
+    "offices": ["officecode", "city", "phone", "addressline1", "addressline2", "state",
+                "country", "postalcode", "territory", "create_timestamp", "update_timestamp"],
+    "employees": ["employeenumber", "lastname", "firstname", "extension", "email", "officecode",
+                  "reportsto", "jobtitle", "create_timestamp", "update_timestamp"],
+    "productlines": ["productline", "create_timestamp", "update_timestamp"],
+    "products": ["productcode", "productname", "productline", "productscale", "productvendor",
+                 "quantityinstock", "buyprice", "msrp", "create_timestamp", "update_timestamp"],
+    "customers": ["customernumber", "customername", "contactlastname", "contactfirstname",
+                  "phone", "addressline1", "addressline2", "city", "state", "postalcode",
+                  "country", "salesrepemployeenumber", "creditlimit", "create_timestamp",
+                  "update_timestamp"],
+    "orders": ["ordernumber", "orderdate", "requireddate", "shippeddate", "status",
+               "customernumber", "create_timestamp", "update_timestamp", "cancelleddate"],
+    "orderdetails": ["ordernumber", "productcode", "quantityordered", "priceeach",
+                     "orderlinenumber", "create_timestamp", "update_timestamp"],
+    "payments": ["customernumber", "checknumber", "paymentdate", "amount", "create_timestamp",
+                 "update_timestamp"],
+}
+KEYS = {"offices": ["officecode"], "employees": ["employeenumber"],
+        "productlines": ["productline"], "products": ["productcode"],
+        "customers": ["customernumber"], "orders": ["ordernumber"],
+        "orderdetails": ["ordernumber", "productcode"], "payments": ["checknumber"]}
+
+
+def current_cte(table: str, cutoff: str | None) -> str:
+    """``cur_<table>``: per key the latest image before ``cutoff`` (a timestamp literal)."""
+    cols = COLUMNS[table]
+    ties = ", ".join(f"{c} DESC NULLS LAST" for c in cols if c != "update_timestamp")
+    where = f"WHERE update_timestamp < TIMESTAMP '{cutoff}'" if cutoff else ""
+    return (f"cur_{table} AS (SELECT {', '.join(cols)} FROM (SELECT *, row_number() OVER ("
+            f"PARTITION BY {', '.join(KEYS[table])} ORDER BY update_timestamp DESC, {ties}) AS rn "
+            f"FROM src_{table} {where}) t WHERE rn = 1)")
+
+
+def warehouse_ctes(cutoff: str | None) -> str:
+    """Current tables plus the parent-filtered warehouse views ``wh_*``."""
+    parts = [current_cte(t, cutoff) for t in COLUMNS]
+    parts += [
+        "wh_products AS (SELECT * FROM cur_products WHERE productline IN "
+        "(SELECT productline FROM cur_productlines))",
+        "wh_orders AS (SELECT * FROM cur_orders WHERE customernumber IN "
+        "(SELECT customernumber FROM cur_customers))",
+        "wh_lines AS (SELECT * FROM cur_orderdetails WHERE ordernumber IN "
+        "(SELECT ordernumber FROM wh_orders) AND productcode IN (SELECT productcode FROM wh_products))",
+        "wh_payments AS (SELECT * FROM cur_payments WHERE customernumber IN "
+        "(SELECT customernumber FROM cur_customers))",
+        "star AS (SELECT l.ordernumber, l.productcode, o.customernumber, o.orderdate, "
+        "o.shippeddate, o.cancelleddate, o.status, l.quantityordered, l.priceeach, p.buyprice, "
+        "p.msrp, p.productline FROM wh_lines l JOIN wh_orders o USING (ordernumber) "
+        "JOIN wh_products p USING (productcode))",
+    ]
+    return "WITH " + ",\n".join(parts)
+
+
+def _customer_branches(d: str) -> dict[str, str]:
+    return {
+        "customer_ordered": f"""
+SELECT CAST(orderdate AS DATE) AS summary_date, customernumber,
+       count(DISTINCT ordernumber) AS order_count, 1 AS order_apd,
+       sum(quantityordered * priceeach) AS ordered_amount,
+       sum(quantityordered * buyprice) AS order_cost_amount,
+       sum(quantityordered * msrp) AS order_mrp_amount
+FROM star WHERE CAST(orderdate AS DATE) >= DATE '{d}' GROUP BY 1, 2""",
+        "customer_cancelled": f"""
+SELECT CAST(cancelleddate AS DATE) AS summary_date, customernumber,
+       count(DISTINCT ordernumber) AS cancelled_order_count,
+       sum(quantityordered * priceeach) AS cancelled_order_amount, 1 AS cancelled_order_apd
+FROM star WHERE status = 'Cancelled' AND CAST(cancelleddate AS DATE) >= DATE '{d}'
+GROUP BY 1, 2""",
+        "customer_shipped": f"""
+SELECT CAST(shippeddate AS DATE) AS summary_date, customernumber,
+       count(DISTINCT ordernumber) AS shipped_order_count,
+       sum(quantityordered * priceeach) AS shipped_order_amount, 1 AS shipped_order_apd
+FROM star WHERE status = 'Shipped' AND CAST(shippeddate AS DATE) >= DATE '{d}'
+GROUP BY 1, 2""",
+        "customer_payments": f"""
+SELECT CAST(paymentdate AS DATE) AS summary_date, customernumber, 1 AS payment_apd,
+       sum(amount) AS payment_amount
+FROM wh_payments WHERE CAST(paymentdate AS DATE) >= DATE '{d}' GROUP BY 1, 2""",
+        "customer_new": f"""
+SELECT DISTINCT CAST(f.create_timestamp AS DATE) AS summary_date, f.customernumber,
+       1 AS new_customer_apd
+FROM (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY customernumber
+        ORDER BY update_timestamp, {", ".join(c + " DESC NULLS LAST" for c in COLUMNS["customers"] if c != "update_timestamp")}) AS rn
+      FROM src_customers WHERE customernumber IN (SELECT customernumber FROM cur_customers)) t
+      WHERE rn = 1) f
+WHERE CAST(f.create_timestamp AS DATE) >= DATE '{d}'""",
+        "customer_first_order": f"""
+SELECT summary_date, customernumber, 1 AS new_customer_paid_apd FROM (
+  SELECT customernumber, min(CAST(orderdate AS DATE)) AS summary_date FROM wh_orders
+  GROUP BY customernumber) t WHERE summary_date >= DATE '{d}'""",
+    }
+
+
+def _next_day(d: str) -> str:
+    import datetime as dt
+    return (dt.date.fromisoformat(d) + dt.timedelta(days=1)).isoformat() + " 00:00:00"
+
+
+def customer_branch_sql(name: str, d: str = "2024-11-15") -> str:
+    return warehouse_ctes(_next_day(d)) + _customer_branches(d)[name]
+
+
+DAILY_MEASURES = {
+    "customer_ordered": ["order_count", "order_apd", "ordered_amount", "order_cost_amount",
+                         "order_mrp_amount"],
+    "customer_cancelled": ["cancelled_order_count", "cancelled_order_amount",
+                           "cancelled_order_apd"],
+    "customer_shipped": ["shipped_order_count", "shipped_order_amount", "shipped_order_apd"],
+    "customer_payments": ["payment_apd", "payment_amount"],
+    "customer_new": ["new_customer_apd"],
+    "customer_first_order": ["new_customer_paid_apd"],
+}
+
+
+def daily_customer_summary_sql(d: str = "2024-11-15", cut_day: str | None = None) -> str:
+    """The six branches joined on (day, customer); 0 where a branch has no row."""
+    branches = _customer_branches(cut_day or d)
+    ctes = [f"b_{n} AS ({sql})" for n, sql in branches.items()]
+    keys = " UNION ".join(f"SELECT summary_date, customernumber FROM b_{n}" for n in branches)
+    cols, joins = [], []
+    for n, ms in DAILY_MEASURES.items():
+        joins.append(f"LEFT JOIN b_{n} USING (summary_date, customernumber)")
+        for m in ms:
+            cols.append(f"CASE WHEN b_{n}.customernumber IS NULL THEN 0 ELSE b_{n}.{m} END AS {m}")
+    return (warehouse_ctes(_next_day(d)) + ",\n" + ",\n".join(ctes) +
+            f", k AS ({keys})\nSELECT summary_date, customernumber, " + ", ".join(cols) +
+            f", TIMESTAMP '{d} 00:00:00' AS dw_create_timestamp, "
+            f"(SELECT max(etl_batch_no) FROM batch_calendar WHERE etl_batch_date <= DATE '{d}')"
+            f" AS etl_batch_no, DATE '{d}' AS etl_batch_date FROM k " + " ".join(joins))
+
+
+def product_sql(d: str = "2024-11-15") -> dict[str, str]:
+    ordered = f"""
+SELECT CAST(orderdate AS DATE) AS summary_date, productcode,
+       count(DISTINCT customernumber) AS customer_apd,
+       sum(quantityordered * priceeach) AS product_cost_amount,
+       sum(quantityordered * msrp) AS product_mrp_amount
+FROM star WHERE CAST(orderdate AS DATE) >= DATE '{d}' GROUP BY 1, 2"""
+    cancelled = f"""
+SELECT CAST(cancelleddate AS DATE) AS summary_date, productcode,
+       count(DISTINCT productcode) AS cancelled_product_qty,
+       sum(quantityordered * priceeach) AS cancelled_cost_amount,
+       sum(quantityordered * msrp) AS cancelled_mrp_amount, 1 AS cancelled_order_apd
+FROM star WHERE status = 'Cancelled' AND CAST(cancelleddate AS DATE) >= DATE '{d}'
+GROUP BY 1, 2"""
+    ctes = warehouse_ctes(_next_day(d))
+    both = f"""
+, o AS ({ordered}), c AS ({cancelled})
+SELECT coalesce(o.summary_date, c.summary_date) AS summary_date,
+       coalesce(o.productcode, c.productcode) AS productcode,
+       CASE WHEN c.productcode IS NULL THEN o.customer_apd WHEN o.productcode IS NULL THEN 0
+            ELSE greatest(coalesce(o.customer_apd, 0), 0) END AS customer_apd,
+       CASE WHEN c.productcode IS NULL THEN o.product_cost_amount WHEN o.productcode IS NULL THEN 0
+            ELSE greatest(coalesce(o.product_cost_amount, 0), 0) END AS product_cost_amount,
+       CASE WHEN c.productcode IS NULL THEN o.product_mrp_amount WHEN o.productcode IS NULL THEN 0
+            ELSE greatest(coalesce(o.product_mrp_amount, 0), 0) END AS product_mrp_amount,
+       CASE WHEN o.productcode IS NULL THEN c.cancelled_product_qty WHEN c.productcode IS NULL THEN 0
+            ELSE greatest(coalesce(c.cancelled_product_qty, 0), 0) END AS cancelled_product_qty,
+       CASE WHEN o.productcode IS NULL THEN c.cancelled_cost_amount WHEN c.productcode IS NULL THEN 0
+            ELSE greatest(coalesce(c.cancelled_cost_amount, 0), 0) END AS cancelled_cost_amount,
+       CASE WHEN o.productcode IS NULL THEN c.cancelled_mrp_amount WHEN c.productcode IS NULL THEN 0
+            ELSE greatest(coalesce(c.cancelled_mrp_amount, 0), 0) END AS cancelled_mrp_amount,
+       CASE WHEN o.productcode IS NULL THEN c.cancelled_order_apd WHEN c.productcode IS NULL THEN 0
+            ELSE greatest(coalesce(c.cancelled_order_apd, 0), 0) END AS cancelled_order_apd,
+       TIMESTAMP '{d} 00:00:00' AS dw_create_timestamp,
+       (SELECT max(etl_batch_no) FROM batch_calendar WHERE etl_batch_date <= DATE '{d}')
+         AS etl_batch_no, DATE '{d}' AS etl_batch_date
+FROM o FULL OUTER JOIN c USING (summary_date, productcode)"""
+    return {"product_ordered": ctes + ordered, "product_cancelled": ctes + cancelled,
+            "daily_product_summary": ctes + both}
+
+
+def monthly_customer_summary_sql(d: str = "2024-11-15") -> str:
+    month = d[:8] + "01"
+    daily = daily_customer_summary_sql(d, cut_day=month)
+    flags = {"order_apm": "order_apd", "cancelled_order_apm": "cancelled_order_apd",
+             "shipped_order_apm": "shipped_order_apd", "payment_apm": "payment_apd",
+             "new_customer_apm": "new_customer_apd",
+             "new_customer_paid_apm": "new_customer_paid_apd"}
+    order = ["order_count", "order_apd", "order_apm", "ordered_amount", "order_cost_amount",
+             "order_mrp_amount", "cancelled_order_count", "cancelled_order_amount",
+             "cancelled_order_apd", "cancelled_order_apm", "shipped_order_count",
+             "shipped_order_amount", "shipped_order_apd", "shipped_order_apm", "payment_apd",
+             "payment_apm", "payment_amount", "new_customer_apd", "new_customer_apm",
+             "new_customer_paid_apd", "new_customer_paid_apm"]
+    cols = [f"CASE WHEN sum({flags[c]}) > 0 THEN 1 ELSE 0 END AS {c}" if c in flags
+            else f"sum({c}) AS {c}" for c in order]
+    return (f"SELECT CAST(date_trunc('month', summary_date) AS DATE) AS start_of_the_month_date,"
+            f" customernumber, {', '.join(cols)}, TIMESTAMP '{d} 00:00:00' AS dw_create_timestamp,"
+            f" max(etl_batch_no) AS etl_batch_no, DATE '{d}' AS etl_batch_date"
+            f" FROM ({daily}) daily WHERE summary_date >= DATE '{month}' GROUP BY 1, 2")
+
+
+ORDER_STATUS_SNAPSHOT = warehouse_ctes("2024-11-16 00:00:00") + """
+SELECT status, count(*) AS order_count FROM cur_orders GROUP BY status"""
+
+LATE_SHIPMENTS_MONTHLY = warehouse_ctes(None) + """
+SELECT CAST(date_trunc('month', shippeddate) AS DATE) AS ship_month, count(*) AS shipped_orders,
+       count(*) FILTER (WHERE requireddate IS NOT NULL AND shippeddate > requireddate) AS late_orders,
+       CAST(count(*) FILTER (WHERE requireddate IS NOT NULL AND shippeddate > requireddate) AS DOUBLE)
+         / count(*) AS late_share
+FROM cur_orders WHERE shippeddate IS NOT NULL GROUP BY 1"""
+
+ORDER_FULFILLMENT_DAYS = warehouse_ctes(None) + """
+SELECT CAST(date_trunc('month', orderdate) AS DATE) AS order_month, count(*) AS shipped_orders,
+       avg(date_diff('day', CAST(orderdate AS DATE), CAST(shippeddate AS DATE))) AS avg_days,
+       max(date_diff('day', CAST(orderdate AS DATE), CAST(shippeddate AS DATE))) AS max_days,
+       min(date_diff('day', CAST(orderdate AS DATE), CAST(shippeddate AS DATE))) AS min_days
+FROM cur_orders WHERE orderdate IS NOT NULL AND shippeddate IS NOT NULL GROUP BY 1"""
+
+INVENTORY_VALUE_BY_LINE = warehouse_ctes("2025-01-01 00:00:00") + """
+SELECT productline, count(*) AS products, sum(quantityinstock) AS units,
+       sum(quantityinstock * buyprice) AS cost_value, sum(quantityinstock * msrp) AS list_value
+FROM cur_products GROUP BY productline"""
+
+CUSTOMER_BALANCE = warehouse_ctes("2025-01-01 00:00:00") + """
+, shipped AS (SELECT customernumber, sum(quantityordered * priceeach) AS s FROM star
+              WHERE status = 'Shipped' GROUP BY 1),
+  paid AS (SELECT customernumber, sum(amount) AS p FROM wh_payments GROUP BY 1)
+SELECT c.customernumber, coalesce(s, 0) AS shipped_amount, coalesce(p, 0) AS paid_amount,
+       coalesce(s, 0) - coalesce(p, 0) AS balance
+FROM cur_customers c LEFT JOIN shipped USING (customernumber) LEFT JOIN paid USING (customernumber)"""
+
+PAYMENTS_MONTHLY_BY_COUNTRY = warehouse_ctes(None) + """
+SELECT CAST(date_trunc('month', p.paymentdate) AS DATE) AS pay_month, c.country,
+       count(*) AS payments, count(DISTINCT p.customernumber) AS customers,
+       sum(p.amount) AS paid_amount
+FROM cur_payments p LEFT JOIN cur_customers c USING (customernumber)
+WHERE p.paymentdate IS NOT NULL GROUP BY 1, 2"""
+
+OFFICE_HEADCOUNT = warehouse_ctes("2025-01-01 00:00:00") + """
+SELECT o.officecode, o.city, o.country, count(e.employeenumber) AS headcount,
+       count(*) FILTER (WHERE e.jobtitle = 'Sales Rep') AS reps
+FROM cur_offices o LEFT JOIN cur_employees e ON e.officecode = o.officecode
+GROUP BY 1, 2, 3"""
+
+DEDUPE_STAGED_LATEST = warehouse_ctes(None) + """
+SELECT * FROM cur_orderdetails"""
+
+ORDER_TOTALS = warehouse_ctes(None) + """
+SELECT o.ordernumber, o.customernumber, o.status, count(l.productcode) AS line_count,
+       coalesce(sum(l.quantityordered), 0) AS total_quantity,
+       coalesce(sum(l.quantityordered * l.priceeach), 0) AS order_amount
+FROM cur_orders o LEFT JOIN cur_orderdetails l USING (ordernumber) GROUP BY 1, 2, 3"""
+
+MONTHLY_ORDERED_BY_PRODUCT_LINE = warehouse_ctes("2025-01-01 00:00:00") + """
+SELECT CAST(date_trunc('month', orderdate) AS DATE) AS order_month, productline,
+       count(DISTINCT ordernumber) AS order_count, sum(quantityordered) AS quantity,
+       sum(quantityordered * priceeach) AS ordered_amount
+FROM star WHERE orderdate IS NOT NULL GROUP BY 1, 2"""
+
+PRODUCT_MARGIN_MONTHLY = warehouse_ctes("2025-01-01 00:00:00") + """
+SELECT CAST(date_trunc('month', orderdate) AS DATE) AS order_month, productcode,
+       sum(quantityordered) AS quantity, sum(quantityordered * priceeach) AS sale_amount,
+       sum(quantityordered * buyprice) AS cost_amount,
+       sum(quantityordered * priceeach) - sum(quantityordered * buyprice) AS margin
+FROM star WHERE status <> 'Cancelled' AND orderdate IS NOT NULL GROUP BY 1, 2"""
+
+CANCELLATION_RATE_BY_PRODUCT_LINE = warehouse_ctes("2025-01-01 00:00:00") + """
+SELECT productline, count(*) AS total_lines,
+       count(*) FILTER (WHERE status = 'Cancelled') AS cancelled_lines,
+       CAST(count(*) FILTER (WHERE status = 'Cancelled') AS DOUBLE) / count(*) AS cancel_rate,
+       coalesce(sum(quantityordered * priceeach) FILTER (WHERE status = 'Cancelled'), 0)
+         AS cancelled_amount
+FROM star GROUP BY 1"""
+
+TOP_CUSTOMERS_BY_PAYMENTS = warehouse_ctes(None) + """
+SELECT CAST(row_number() OVER (ORDER BY paid_amount DESC, customernumber) AS INTEGER) AS rank,
+       customernumber, customername, payment_count, paid_amount FROM (
+  SELECT p.customernumber, c.customername, count(*) AS payment_count, sum(p.amount) AS paid_amount
+  FROM cur_payments p JOIN cur_customers c USING (customernumber) GROUP BY 1, 2) t
+ORDER BY paid_amount DESC, customernumber LIMIT 20"""
+
+
+def reference_queries() -> dict[str, str]:
+    """Every reference SQL by the name of the job it states."""
+    out = {n: customer_branch_sql(n) for n in DAILY_MEASURES}
+    out["daily_customer_summary"] = daily_customer_summary_sql()
+    out.update(product_sql())
+    out["monthly_customer_summary"] = monthly_customer_summary_sql()
+    out.update({
+        "order_status_snapshot": ORDER_STATUS_SNAPSHOT,
+        "late_shipments_monthly": LATE_SHIPMENTS_MONTHLY,
+        "order_fulfillment_days": ORDER_FULFILLMENT_DAYS,
+        "inventory_value_by_line": INVENTORY_VALUE_BY_LINE,
+        "customer_balance": CUSTOMER_BALANCE,
+        "payments_monthly_by_country": PAYMENTS_MONTHLY_BY_COUNTRY,
+        "office_headcount": OFFICE_HEADCOUNT,
+        "dedupe_staged_latest": DEDUPE_STAGED_LATEST,
+        "order_totals": ORDER_TOTALS,
+        "monthly_ordered_by_product_line": MONTHLY_ORDERED_BY_PRODUCT_LINE,
+        "product_margin_monthly": PRODUCT_MARGIN_MONTHLY,
+        "cancellation_rate_by_product_line": CANCELLATION_RATE_BY_PRODUCT_LINE,
+        "top_customers_by_payments": TOP_CUSTOMERS_BY_PAYMENTS,
+    })
+    return out
