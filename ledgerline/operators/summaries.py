@@ -52,7 +52,7 @@ def star_from_asof(wh) -> SalesStar:
                                 F.col("customernumber").alias("customer_key"),
                                 F.col("customernumber").alias("customer_no"),
                                 "orderdate", "shippeddate", "cancelleddate", "status"),
-        lines=wh.orderdetails.select(F.col("ordernumber").alias("order_key"),
+        lines=wh.lines_current.select(F.col("ordernumber").alias("order_key"),
                                      F.col("productcode").alias("product_key"),
                                      "quantityordered", "priceeach"),
         products=wh.products.select(F.col("productcode").alias("product_key"),
@@ -96,9 +96,16 @@ def priced_lines(star: SalesStar) -> DataFrame:
                     extended_amount("quantityordered", "msrp").alias("mrp")))
 
 
-def order_totals(star: SalesStar) -> DataFrame:
-    """One row per order with lines: line count and the three line amounts."""
-    return (priced_lines(star).groupBy("order_key")
+def order_totals(star: SalesStar, orders: DataFrame | None = None) -> DataFrame:
+    """One row per order with lines: line count and the three line amounts.
+
+    With ``orders``, only the lines of those orders are totalled (a batch's
+    summaries need the recently active orders, not the whole history).
+    """
+    priced = priced_lines(star)
+    if orders is not None:
+        priced = priced.join(orders.select("order_key"), "order_key", "left_semi")
+    return (priced.groupBy("order_key")
             .agg(F.count(F.lit(1)).alias("line_count"),
                  F.sum("sale").alias("sale"), F.sum("cost").alias("cost"),
                  F.sum("mrp").alias("mrp")))
@@ -109,10 +116,18 @@ def _by_day_customer(orders: DataFrame, day_col: str, out: str) -> DataFrame:
                          cast_date(day_col).alias("summary_date"))
 
 
-def customer_ordered(star: SalesStar, day: dt.date) -> DataFrame:
-    o = _by_day_customer(star.orders.where(_since("orderdate", day)), "orderdate",
-                         star.customer_out)
-    return (o.join(order_totals(star), "order_key")
+def _recent_orders(star: SalesStar, day: dt.date) -> DataFrame:
+    """Orders that can reach a customer summary from ``day`` on."""
+    return star.orders.where(_since("orderdate", day)
+                             | ((F.col("status") == "Cancelled") & _since("cancelleddate", day))
+                             | ((F.col("status") == "Shipped") & _since("shippeddate", day)))
+
+
+def customer_ordered(star: SalesStar, day: dt.date, totals: DataFrame | None = None) -> DataFrame:
+    recent = star.orders.where(_since("orderdate", day))
+    o = _by_day_customer(recent, "orderdate", star.customer_out)
+    totals = totals if totals is not None else order_totals(star, recent)
+    return (o.join(totals, "order_key")
             .groupBy("summary_date", "customer_key")
             .agg(F.count(F.lit(1)).alias("order_count"), one().alias("order_apd"),
                  money_sum(F.col("sale")).alias("ordered_amount"),
@@ -122,10 +137,11 @@ def customer_ordered(star: SalesStar, day: dt.date) -> DataFrame:
 
 
 def _customer_status(star: SalesStar, day: dt.date, status: str, day_col: str,
-                     prefix: str) -> DataFrame:
+                     prefix: str, totals: DataFrame | None = None) -> DataFrame:
     o = star.orders.where((F.col("status") == status) & _since(day_col, day))
+    totals = totals if totals is not None else order_totals(star, o)
     return (_by_day_customer(o, day_col, star.customer_out)
-            .join(order_totals(star), "order_key")
+            .join(totals, "order_key")
             .groupBy("summary_date", "customer_key")
             .agg(F.count(F.lit(1)).alias(f"{prefix}_order_count"),
                  money_sum(F.col("sale")).alias(f"{prefix}_order_amount"),
@@ -133,12 +149,14 @@ def _customer_status(star: SalesStar, day: dt.date, status: str, day_col: str,
             .withColumnRenamed("customer_key", star.customer_out))
 
 
-def customer_cancelled(star: SalesStar, day: dt.date) -> DataFrame:
-    return _customer_status(star, day, "Cancelled", "cancelleddate", "cancelled")
+def customer_cancelled(star: SalesStar, day: dt.date, totals: DataFrame | None = None
+                       ) -> DataFrame:
+    return _customer_status(star, day, "Cancelled", "cancelleddate", "cancelled", totals)
 
 
-def customer_shipped(star: SalesStar, day: dt.date) -> DataFrame:
-    return _customer_status(star, day, "Shipped", "shippeddate", "shipped")
+def customer_shipped(star: SalesStar, day: dt.date, totals: DataFrame | None = None
+                     ) -> DataFrame:
+    return _customer_status(star, day, "Shipped", "shippeddate", "shipped", totals)
 
 
 def customer_payments(star: SalesStar, day: dt.date) -> DataFrame:
@@ -214,7 +232,11 @@ def daily_customer_summary(star: SalesStar, day: dt.date, batch_no: int,
     stays NULL) and 0 otherwise.
     """
     key = star.customer_out
-    branches = [(name, fn(star, day), own) for name, fn, own in CUSTOMER_BRANCHES]
+    # Lines are totalled once, for the orders any branch can use.
+    totals = order_totals(star, _recent_orders(star, day))
+    with_totals = {"ordered", "cancelled", "shipped"}
+    branches = [(name, fn(star, day, totals) if name in with_totals else fn(star, day), own)
+                for name, fn, own in CUSTOMER_BRANCHES]
     stacked = _stack(branches, key, CUSTOMER_MEASURE_TYPES, lambda _: F.lit(None))
     aggs = []
     for name, _, own in branches:

@@ -33,7 +33,7 @@ def _sales_lines(wh: AsOfWarehouse) -> DataFrame:
     """Kept lines with their order's and product's current attributes."""
     orders = wh.orders.select("ordernumber", "customernumber", "orderdate", "status")
     products = wh.products.select("productcode", "productline", "buyprice", "msrp")
-    return (wh.orderdetails.select("ordernumber", "productcode", "quantityordered", "priceeach")
+    return (wh.lines_current.select("ordernumber", "productcode", "quantityordered", "priceeach")
             .join(products, "productcode")
             .join(orders, "ordernumber")
             .withColumn("sale", extended_amount("quantityordered", "priceeach")))
@@ -75,7 +75,7 @@ def sales_by_territory_month(spark: SparkSession, source_dir: str,
 
 def _order_amounts(wh: AsOfWarehouse) -> DataFrame:
     """Per order with kept lines: the sum of quantity x price (NULL prices skipped)."""
-    return (wh.orderdetails.join(wh.products.select("productcode"), "productcode", "left_semi")
+    return (wh.lines_current.join(wh.products.select("productcode"), "productcode", "left_semi")
             .groupBy("ordernumber")
             .agg(F.sum(extended_amount("quantityordered", "priceeach")).alias("amount")))
 

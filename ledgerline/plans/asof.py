@@ -37,6 +37,9 @@ class AsOfWarehouse:
     orderdetails: DataFrame
     payments: DataFrame
     customer_created: DataFrame   # customernumber, created: create time of the first image
+    # Current lines before the parent filters.  Jobs that inner-join lines to kept
+    # orders and products anyway use these, so the lines are shuffled only once.
+    lines_current: DataFrame | None = None
 
 
 def warehouse_as_of(spark: SparkSession, source_dir: str, day: dt.date | None) -> AsOfWarehouse:
@@ -61,4 +64,4 @@ def warehouse_as_of(spark: SparkSession, source_dir: str, day: dt.date | None) -
                          orders=orders.select(*cur["orders"].columns),
                          orderdetails=lines.select(*cur["orderdetails"].columns),
                          payments=payments.select(*cur["payments"].columns),
-                         customer_created=created)
+                         customer_created=created, lines_current=cur["orderdetails"])
