@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 
 from ledgerline.functions.columns import empty_as_null
 from ledgerline.functions.latest import as_of, latest_per_key
+from ledgerline.functions.materialize import materialize
 from ledgerline.operators.keys import assign_surrogate_keys, rank_by_key
 from ledgerline.schemas import SPECS, TableSpec
 
@@ -102,6 +103,8 @@ def upsert(target: DataFrame, staged: DataFrame, table: str, batch: Batch,
     held_back = (new.join(insertable.select(*wkey), wkey, "left_anti")
                  .select(*[F.col(spec.wname(c)).alias(c) for c in spec.columns]))
     if spec.surrogate:
+        # Ranking reads the new keys several times (bounds, counts, ranks): compute once.
+        insertable = materialize(insertable)
         if id_floor is None:
             insertable = assign_surrogate_keys(insertable, target, wkey[0], spec.surrogate)
         else:

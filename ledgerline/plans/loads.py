@@ -49,7 +49,8 @@ def load_batches(spark: SparkSession, source_dir: str, tables: tuple[str, ...],
     held: dict[str, DataFrame] = {}
     for batch, since in batches:
         for t in order:
-            staged = stage_changes(read_source(spark, source_dir, t), t, batch.day, since)
+            staged = materialize(stage_changes(read_source(spark, source_dir, t), t, batch.day,
+                                               since))
             res = upsert(state[t], staged, t, batch, parents=state, held=held.get(t))
             table = res.table
             if t == "employees":

@@ -137,7 +137,7 @@ SPECS: dict[str, TableSpec] = {
                      "reportsto", "jobtitle"),
         surrogate="dw_employee_id",
         parents=(Parent("offices", ("officecode",), ("officecode",)),),
-        on_insert=(("dw_office_id", "CAST(officecode AS BIGINT)"),),
+        on_insert=(("dw_office_id", "TRY_CAST(officecode AS BIGINT)"),),
         warehouse_columns=("employeenumber", "lastname", "firstname", "extension", "email",
                            "officecode", "reportsto", "jobtitle", "src_create_timestamp",
                            "src_update_timestamp", "dw_employee_id", "dw_office_id",

@@ -69,6 +69,8 @@ def rows_of_duck(con, sql):
 def assert_same_rows(spark_df, con, sql):
     got, want = rows_of_spark(spark_df), rows_of_duck(con, sql)
     assert len(got) == len(want), (len(got), len(want))
-    missing = [r for r in want if r not in set(got)][:3]
-    extra = [r for r in got if r not in set(want)][:3]
-    assert got == want, f"missing {missing} extra {extra}"
+    if got != want:
+        got_set, want_set = set(got), set(want)
+        missing = [r for r in want if r not in got_set][:3]
+        extra = [r for r in got if r not in want_set][:3]
+        raise AssertionError(f"missing {missing} extra {extra}")
