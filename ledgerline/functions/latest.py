@@ -49,7 +49,13 @@ def _pick(df: DataFrame, keys: Sequence[str], ts_col: str, earliest: bool) -> Da
     lead = -_epoch_micros(ts_col) if earliest else F.col(ts_col)
     packed = F.max(F.struct(lead.alias("_lead"), F.col(ts_col),
                             *[F.col(c) for c in rest])).alias("_img")
-    return (df.groupBy(*keys).agg(packed)
+    # Keys are never NULL in a change record.  Stating it keeps every use of the same
+    # table's current images one identical plan, whatever joins follow, so Spark
+    # reuses one shuffle for all of them instead of re-deduping per branch.
+    present = F.lit(True)
+    for k in keys:
+        present = present & F.col(k).isNotNull()
+    return (df.where(present).groupBy(*keys).agg(packed)
               .select(*keys, *[F.col("_img")[c].alias(c) for c in [ts_col] + rest])
               .select(*df.columns))
 

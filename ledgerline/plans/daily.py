@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.functions.columns import midnight
+from ledgerline.functions.materialize import materialize
 from ledgerline.operators import summaries as S
 from ledgerline.plans.asof import warehouse_as_of
 from ledgerline.sources.tables import batch_number_of
@@ -21,7 +22,13 @@ DEFAULT_DAY = dt.date(2024, 11, 15)
 
 
 def _star(spark: SparkSession, source_dir: str, day: dt.date) -> S.SalesStar:
-    return S.star_from_asof(warehouse_as_of(spark, source_dir, day))
+    """The star as of ``day``.  Its large current tables are computed once and cut
+    from their lineage, since every summary branch reads them again."""
+    star = S.star_from_asof(warehouse_as_of(spark, source_dir, day))
+    star.orders = materialize(star.orders)
+    star.lines = materialize(star.lines)
+    star.payments = materialize(star.payments)
+    return star
 
 
 def _batch(spark, source_dir, day, batch_no, load_time):

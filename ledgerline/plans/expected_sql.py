@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what several jobs return, over views named
+"""Expected-result SQL (DuckDB dialect) stating what several jobs return, over views named
 like the source tables (``src_orders``, ``batch_calendar``, ...).  The tests run it
 beside the Spark jobs and compare the rows.
 
@@ -285,8 +285,8 @@ SELECT CAST(row_number() OVER (ORDER BY paid_amount DESC, customernumber) AS INT
 ORDER BY paid_amount DESC, customernumber LIMIT 20"""
 
 
-def reference_queries() -> dict[str, str]:
-    """Every reference SQL by the name of the job it states."""
+def expected_queries() -> dict[str, str]:
+    """Every expected-result SQL by the name of the job it states."""
     out = {n: customer_branch_sql(n) for n in DAILY_MEASURES}
     out["daily_customer_summary"] = daily_customer_summary_sql()
     out.update(product_sql())

@@ -1,3 +1,5 @@
+"""Helpers for building small test tables; every row the tests build is made up."""
+
 import datetime as dt
 from decimal import Decimal
 
