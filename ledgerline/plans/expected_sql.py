@@ -305,5 +305,54 @@ def expected_queries() -> dict[str, str]:
         "product_margin_monthly": PRODUCT_MARGIN_MONTHLY,
         "cancellation_rate_by_product_line": CANCELLATION_RATE_BY_PRODUCT_LINE,
         "top_customers_by_payments": TOP_CUSTOMERS_BY_PAYMENTS,
+        "load_offices": LOAD_OFFICES,
+        "load_customers": LOAD_CUSTOMERS,
     })
     return out
+
+
+def _two_batch_load(table: str, day: str, out_key: str, attrs: list[str],
+                    with_ids: str | None) -> str:
+    """A dimension after the initial batch (2024-07-01) and one batch up to ``day``."""
+    cols = COLUMNS[table]
+    key = KEYS[table][0]
+    text = [c for c in attrs if c not in ("creditlimit", "salesrepemployeenumber")]
+    clean = ", ".join(f"nullif({c}, '') AS {c}" if c in text else c for c in attrs)
+    b1 = current_cte(table, "2024-07-02 00:00:00").replace(f"cur_{table} AS", "b1_raw AS", 1)
+    b2 = current_cte(table, _next_day(day)).replace(f"cur_{table} AS", "b2_raw AS", 1)
+    ids = ""
+    id_col = ""
+    if with_ids:
+        ids = (f", ids AS (SELECT {key}, row_number() OVER (ORDER BY {key}) AS i FROM b1 UNION ALL "
+               f"SELECT {key}, (SELECT count(*) FROM b1) + row_number() OVER (ORDER BY {key}) "
+               f"FROM b2 WHERE {key} NOT IN (SELECT {key} FROM b1))")
+        id_col = f", ids.i AS {with_ids}"
+    pick = ", ".join(f"CASE WHEN b2.{key} IS NOT NULL THEN b2.{c} ELSE b1.{c} END AS {c}"
+                     for c in attrs)
+    return (f"WITH {b1}, {b2}, "
+            f"b1 AS (SELECT {key}, {clean}, create_timestamp, update_timestamp FROM b1_raw), "
+            f"b2 AS (SELECT {key}, {clean}, create_timestamp, update_timestamp FROM b2_raw "
+            f"WHERE update_timestamp >= TIMESTAMP '2024-07-02 00:00:00'){ids} "
+            f"SELECT coalesce(b1.{key}, b2.{key}) AS {out_key}, {pick}, "
+            f"coalesce(b1.create_timestamp, b2.create_timestamp) AS src_create_timestamp, "
+            f"CASE WHEN b2.{key} IS NOT NULL THEN b2.update_timestamp ELSE b1.update_timestamp END "
+            f"AS src_update_timestamp{id_col}, "
+            f"CASE WHEN b2.{key} IS NOT NULL THEN TIMESTAMP '{day} 00:00:00' "
+            f"ELSE TIMESTAMP '2024-07-01 00:00:00' END AS dw_update_timestamp, "
+            f"CASE WHEN b2.{key} IS NOT NULL THEN 2 ELSE 1 END AS etl_batch_no, "
+            f"CASE WHEN b2.{key} IS NOT NULL THEN DATE '{day}' ELSE DATE '2024-07-01' END "
+            f"AS etl_batch_date "
+            f"FROM b1 FULL OUTER JOIN b2 ON b1.{key} = b2.{key}"
+            + (f" JOIN ids ON ids.{key} = coalesce(b1.{key}, b2.{key})" if with_ids else ""))
+
+
+LOAD_OFFICES = _two_batch_load(
+    "offices", "2024-11-15", "officecode",
+    ["city", "phone", "addressline1", "addressline2", "state", "country", "postalcode",
+     "territory"], None)
+
+LOAD_CUSTOMERS = _two_batch_load(
+    "customers", "2024-11-15", "src_customernumber",
+    ["customername", "contactlastname", "contactfirstname", "phone", "addressline1",
+     "addressline2", "city", "state", "postalcode", "country", "salesrepemployeenumber",
+     "creditlimit"], "dw_customer_id")
