@@ -285,32 +285,6 @@ SELECT CAST(row_number() OVER (ORDER BY paid_amount DESC, customernumber) AS INT
 ORDER BY paid_amount DESC, customernumber LIMIT 20"""
 
 
-def expected_queries() -> dict[str, str]:
-    """Every expected-result SQL by the name of the job it states."""
-    out = {n: customer_branch_sql(n) for n in DAILY_MEASURES}
-    out["daily_customer_summary"] = daily_customer_summary_sql()
-    out.update(product_sql())
-    out["monthly_customer_summary"] = monthly_customer_summary_sql()
-    out.update({
-        "order_status_snapshot": ORDER_STATUS_SNAPSHOT,
-        "late_shipments_monthly": LATE_SHIPMENTS_MONTHLY,
-        "order_fulfillment_days": ORDER_FULFILLMENT_DAYS,
-        "inventory_value_by_line": INVENTORY_VALUE_BY_LINE,
-        "customer_balance": CUSTOMER_BALANCE,
-        "payments_monthly_by_country": PAYMENTS_MONTHLY_BY_COUNTRY,
-        "office_headcount": OFFICE_HEADCOUNT,
-        "dedupe_staged_latest": DEDUPE_STAGED_LATEST,
-        "order_totals": ORDER_TOTALS,
-        "monthly_ordered_by_product_line": MONTHLY_ORDERED_BY_PRODUCT_LINE,
-        "product_margin_monthly": PRODUCT_MARGIN_MONTHLY,
-        "cancellation_rate_by_product_line": CANCELLATION_RATE_BY_PRODUCT_LINE,
-        "top_customers_by_payments": TOP_CUSTOMERS_BY_PAYMENTS,
-        "load_offices": LOAD_OFFICES,
-        "load_customers": LOAD_CUSTOMERS,
-    })
-    return out
-
-
 def _two_batch_load(table: str, day: str, out_key: str, attrs: list[str],
                     with_ids: str | None) -> str:
     """A dimension after the initial batch (2024-07-01) and one batch up to ``day``."""
@@ -356,3 +330,132 @@ LOAD_CUSTOMERS = _two_batch_load(
     ["customername", "contactlastname", "contactfirstname", "phone", "addressline1",
      "addressline2", "city", "state", "postalcode", "country", "salesrepemployeenumber",
      "creditlimit"], "dw_customer_id")
+
+
+def _dedupe_by_time(table: str) -> str:
+    """Per (key, update time), the greatest row: exact repeats count once."""
+    cols = COLUMNS[table]
+    keys = KEYS[table]
+    ties = ", ".join(f"{c} DESC NULLS LAST" for c in cols if c not in keys
+                     and c != "update_timestamp")
+    return (f"SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY "
+            f"{', '.join(keys)}, update_timestamp ORDER BY {ties}) AS rn FROM src_{table}) t "
+            f"WHERE rn = 1")
+
+
+PRODUCT_PRICE_CHANGES = f"""
+SELECT productcode, update_timestamp AS changed_at, old_msrp, msrp AS new_msrp,
+       CASE WHEN old_msrp IS NULL OR msrp IS NULL OR old_msrp = 0 THEN NULL
+            ELSE CAST(msrp AS DOUBLE) / CAST(old_msrp AS DOUBLE) - 1 END AS change_ratio
+FROM (SELECT *, lag(msrp) OVER w AS old_msrp, row_number() OVER w AS n
+      FROM ({_dedupe_by_time("products")}) v
+      WINDOW w AS (PARTITION BY productcode ORDER BY update_timestamp)) t
+WHERE n > 1 AND old_msrp IS DISTINCT FROM msrp"""
+
+DAILY_ORDER_STATUS_TRANSITIONS = f"""
+SELECT CAST(update_timestamp AS DATE) AS change_day, status, count(*) AS transitions
+FROM (SELECT *, lag(status) OVER w AS prev, row_number() OVER w AS n
+      FROM ({_dedupe_by_time("orders")}) v
+      WINDOW w AS (PARTITION BY ordernumber ORDER BY update_timestamp)) t
+WHERE n = 1 OR prev IS DISTINCT FROM status GROUP BY 1, 2"""
+
+
+def _first_rows(table: str) -> str:
+    cols = COLUMNS[table]
+    ties = ", ".join(f"{c} DESC NULLS LAST" for c in cols if c != "update_timestamp")
+    return (f"SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY {', '.join(KEYS[table])} "
+            f"ORDER BY update_timestamp, {ties}) AS rn FROM src_{table}) t WHERE rn = 1")
+
+
+LATE_ARRIVING_ROWS = f"""
+SELECT 'src_orders' AS table_name, CAST(ordernumber AS VARCHAR) AS row_key,
+       CAST(orderdate AS DATE) AS business_day, CAST(create_timestamp AS DATE) AS arrival_day,
+       date_diff('day', CAST(orderdate AS DATE), CAST(create_timestamp AS DATE)) AS lag_days
+FROM ({_first_rows("orders")}) o
+WHERE orderdate IS NOT NULL AND CAST(create_timestamp AS DATE) > CAST(orderdate AS DATE)
+UNION ALL
+SELECT 'src_payments', checknumber, CAST(paymentdate AS DATE), CAST(create_timestamp AS DATE),
+       date_diff('day', CAST(paymentdate AS DATE), CAST(create_timestamp AS DATE))
+FROM ({_first_rows("payments")}) p
+WHERE paymentdate IS NOT NULL AND CAST(create_timestamp AS DATE) > CAST(paymentdate AS DATE)"""
+
+CREDIT_LIMIT_AS_OF_ORDER = warehouse_ctes(None) + f"""
+, v AS ({_dedupe_by_time("customers")})
+SELECT o.ordernumber, o.customernumber, o.create_timestamp, v.creditlimit AS creditlimit_at_entry,
+       v.customernumber IS NOT NULL AS known_customer_at_entry
+FROM cur_orders o ASOF LEFT JOIN v
+  ON o.customernumber = v.customernumber AND o.create_timestamp >= v.update_timestamp"""
+
+LINES_AT_HISTORIC_MSRP = warehouse_ctes(None) + f"""
+, v AS ({_dedupe_by_time("products")}),
+  l AS (SELECT l.ordernumber, l.productcode, l.quantityordered, CAST(o.orderdate AS DATE) AS order_day,
+               CAST(CAST(o.orderdate AS DATE) + INTERVAL 1 DAY AS TIMESTAMP) AS cutoff
+        FROM cur_orderdetails l JOIN cur_orders o USING (ordernumber) WHERE o.orderdate IS NOT NULL)
+SELECT l.ordernumber, l.productcode, l.quantityordered, l.order_day, v.msrp AS msrp_at_order,
+       l.quantityordered * v.msrp AS mrp_amount_at_order
+FROM l ASOF LEFT JOIN v ON l.productcode = v.productcode AND l.cutoff > v.update_timestamp"""
+
+CUSTOMER_FIRST_ORDER_COHORTS = warehouse_ctes(None) + """
+, a AS (SELECT DISTINCT customernumber, CAST(date_trunc('month', orderdate) AS DATE) AS m
+        FROM cur_orders WHERE orderdate IS NOT NULL
+          AND customernumber IN (SELECT customernumber FROM cur_customers)),
+  c AS (SELECT customernumber, min(m) AS cohort_month FROM a GROUP BY 1),
+  s AS (SELECT cohort_month, count(*) AS cohort_size FROM c GROUP BY 1)
+SELECT c.cohort_month, a.m AS activity_month,
+       CAST(date_diff('month', c.cohort_month, a.m) AS INTEGER) AS months_since,
+       count(*) AS active_customers, s.cohort_size
+FROM a JOIN c USING (customernumber) JOIN s USING (cohort_month) GROUP BY 1, 2, 3, 5"""
+
+CUSTOMER_RECENCY_FREQUENCY = warehouse_ctes("2025-01-01 00:00:00") + """
+, o AS (SELECT * FROM cur_orders WHERE orderdate IS NOT NULL AND status <> 'Cancelled'
+          AND customernumber IN (SELECT customernumber FROM cur_customers)),
+  a AS (SELECT ordernumber, sum(quantityordered * priceeach) AS amount FROM cur_orderdetails GROUP BY 1)
+SELECT customernumber, max(CAST(orderdate AS DATE)) AS last_order_day,
+       CAST(date_diff('day', max(CAST(orderdate AS DATE)), DATE '2024-12-31') AS INTEGER) AS days_since_last,
+       count(*) AS order_count, coalesce(sum(amount), 0) AS ordered_amount
+FROM o LEFT JOIN a USING (ordernumber) GROUP BY 1"""
+
+SALES_REP_MONTHLY_PERFORMANCE = warehouse_ctes("2025-01-01 00:00:00") + """
+, a AS (SELECT ordernumber, sum(quantityordered * priceeach) AS amount FROM cur_orderdetails
+        WHERE productcode IN (SELECT productcode FROM wh_products) GROUP BY 1)
+SELECT CAST(date_trunc('month', o.orderdate) AS DATE) AS order_month, c.salesrepemployeenumber,
+       count(DISTINCT o.customernumber) AS customers, count(DISTINCT o.ordernumber) AS order_count,
+       count(DISTINCT o.ordernumber) FILTER (WHERE o.status = 'Cancelled') AS cancelled_orders,
+       coalesce(sum(a.amount), 0) AS ordered_amount
+FROM wh_orders o JOIN cur_customers c USING (customernumber) LEFT JOIN a USING (ordernumber)
+WHERE o.orderdate IS NOT NULL GROUP BY 1, 2"""
+
+
+
+def expected_queries() -> dict[str, str]:
+    """Every expected-result SQL by the name of the job it states."""
+    out = {n: customer_branch_sql(n) for n in DAILY_MEASURES}
+    out["daily_customer_summary"] = daily_customer_summary_sql()
+    out.update(product_sql())
+    out["monthly_customer_summary"] = monthly_customer_summary_sql()
+    out.update({
+        "order_status_snapshot": ORDER_STATUS_SNAPSHOT,
+        "late_shipments_monthly": LATE_SHIPMENTS_MONTHLY,
+        "order_fulfillment_days": ORDER_FULFILLMENT_DAYS,
+        "inventory_value_by_line": INVENTORY_VALUE_BY_LINE,
+        "customer_balance": CUSTOMER_BALANCE,
+        "payments_monthly_by_country": PAYMENTS_MONTHLY_BY_COUNTRY,
+        "office_headcount": OFFICE_HEADCOUNT,
+        "dedupe_staged_latest": DEDUPE_STAGED_LATEST,
+        "order_totals": ORDER_TOTALS,
+        "monthly_ordered_by_product_line": MONTHLY_ORDERED_BY_PRODUCT_LINE,
+        "product_margin_monthly": PRODUCT_MARGIN_MONTHLY,
+        "cancellation_rate_by_product_line": CANCELLATION_RATE_BY_PRODUCT_LINE,
+        "top_customers_by_payments": TOP_CUSTOMERS_BY_PAYMENTS,
+        "load_offices": LOAD_OFFICES,
+        "load_customers": LOAD_CUSTOMERS,
+        "product_price_changes": PRODUCT_PRICE_CHANGES,
+        "daily_order_status_transitions": DAILY_ORDER_STATUS_TRANSITIONS,
+        "late_arriving_rows": LATE_ARRIVING_ROWS,
+        "credit_limit_as_of_order": CREDIT_LIMIT_AS_OF_ORDER,
+        "lines_at_historic_msrp": LINES_AT_HISTORIC_MSRP,
+        "customer_first_order_cohorts": CUSTOMER_FIRST_ORDER_COHORTS,
+        "customer_recency_frequency": CUSTOMER_RECENCY_FREQUENCY,
+        "sales_rep_monthly_performance": SALES_REP_MONTHLY_PERFORMANCE,
+    })
+    return out
