@@ -49,10 +49,18 @@ def one() -> Column:
     return F.lit(1).cast(T.LongType())
 
 
+def ntz_literal(value: dt.datetime | None) -> Column:
+    """A zone-free timestamp literal.  Built from text, so neither the machine's nor
+    the session's time zone can shift it."""
+    if value is None:
+        return F.lit(None).cast(T.TimestampNTZType())
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast(T.TimestampNTZType())
+
+
 def batch_stamps(batch_no: int, batch_date: dt.date, load_time: dt.datetime,
                  time_col: str = "dw_create_timestamp") -> list[Column]:
     """The load time, batch number and batch date as typed literal columns."""
-    return [F.lit(load_time).cast(T.TimestampNTZType()).alias(time_col),
+    return [ntz_literal(load_time).alias(time_col),
             F.lit(batch_no).cast(T.IntegerType()).alias("etl_batch_no"),
             F.lit(batch_date).cast(T.DateType()).alias("etl_batch_date")]
 

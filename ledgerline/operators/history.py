@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerline.functions.columns import cast_date
+from ledgerline.functions.columns import cast_date, ntz_literal
 
 HISTORY_TAIL = ("effective_from_date", "effective_to_date", "dw_active_record_ind",
                 "dw_create_timestamp", "dw_update_timestamp", "create_etl_batch_no",
@@ -44,7 +44,7 @@ def history_step(history: DataFrame, current: DataFrame, key: str, tracked: str,
                  batch_no: int, batch_day: dt.date, load_time: dt.datetime,
                  null_safe: bool = False) -> DataFrame:
     """Close changed active versions and open new ones, both in this batch."""
-    lt = F.lit(load_time).cast(T.TimestampNTZType())
+    lt = ntz_literal(load_time)
     bn = F.lit(batch_no).cast(T.IntegerType())
     bd = F.lit(batch_day).cast(T.DateType())
     cur = current.select(F.col(key), F.col(tracked).alias("_cur"),

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerline.functions.columns import empty_as_null
+from ledgerline.functions.columns import empty_as_null, ntz_literal
 from ledgerline.functions.latest import as_of, latest_per_key
 from ledgerline.functions.materialize import materialize
 from ledgerline.operators.keys import assign_surrogate_keys, rank_by_key
@@ -64,7 +64,7 @@ def stage_changes(source: DataFrame, table: str, day: dt.date,
 
 
 def _stamps(batch: Batch) -> dict:
-    return {"dw_update_timestamp": F.lit(batch.load_time).cast(T.TimestampNTZType()),
+    return {"dw_update_timestamp": ntz_literal(batch.load_time),
             "etl_batch_no": F.lit(batch.number).cast(T.IntegerType()),
             "etl_batch_date": F.lit(batch.day).cast(T.DateType())}
 

@@ -32,3 +32,18 @@ def test_earliest_image_keeps_greatest_of_tied_rows(spark):
             {"productline": "Cars", "create_timestamp": ts(5), "update_timestamp": ts(6)}]
     out = earliest_per_key(frame(spark, "productlines", rows), ["productline"]).collect()
     assert [(r["create_timestamp"], r["update_timestamp"]) for r in out] == [(ts(3), ts(4))]
+
+
+def test_batch_stamps_do_not_move_with_the_session_time_zone(spark):
+    import datetime as dt
+    from ledgerline.functions.columns import batch_stamps
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ("America/Los_Angeles", "Asia/Tokyo"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            row = spark.range(1).select(*batch_stamps(3, dt.date(2024, 11, 15),
+                                                      dt.datetime(2024, 11, 15))).first()
+            assert row["dw_create_timestamp"] == dt.datetime(2024, 11, 15)
+            assert row["etl_batch_date"] == dt.date(2024, 11, 15)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
