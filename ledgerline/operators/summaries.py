@@ -223,25 +223,81 @@ def _stack(branches: list[tuple[str, DataFrame, tuple[str, ...]]], key: str,
     return reduce(DataFrame.unionByName, shaped)
 
 
+def _order_branches(star: SalesStar, day: dt.date) -> DataFrame:
+    """The ordered, cancelled and shipped branches in one join and one aggregation.
+
+    Each recent order emits up to three (kind, day) events; measures of a kind are
+    aggregated over its events only, and ``_has_<kind>`` marks the pairs it has.
+    """
+    recent = _recent_orders(star, day)
+    totals = order_totals(star, recent)
+    kinds = (("ordered", "orderdate", F.lit(True)),
+             ("cancelled", "cancelleddate", F.col("status") == "Cancelled"),
+             ("shipped", "shippeddate", F.col("status") == "Shipped"))
+    events = F.array(*[F.when(cond & _since(col, day),
+                              F.struct(F.lit(kind).alias("kind"),
+                                       cast_date(col).alias("summary_date")))
+                       for kind, col, cond in kinds])
+    exploded = (recent.join(totals, "order_key")
+                .select("customer_key", "sale", "cost", "mrp", F.explode(events).alias("e"))
+                .where(F.col("e").isNotNull())
+                .select("customer_key", "sale", "cost", "mrp", "e.kind", "e.summary_date"))
+
+    def of(kind: str, c: Column) -> Column:
+        return F.when(F.col("kind") == kind, c)
+
+    measures = [
+        F.count(of("ordered", F.lit(1))).alias("order_count"),
+        F.max(of("ordered", one())).alias("order_apd"),
+        money_sum(of("ordered", F.col("sale"))).alias("ordered_amount"),
+        money_sum(of("ordered", F.col("cost"))).alias("order_cost_amount"),
+        money_sum(of("ordered", F.col("mrp"))).alias("order_mrp_amount"),
+    ]
+    for kind in ("cancelled", "shipped"):
+        measures += [F.count(of(kind, F.lit(1))).alias(f"{kind}_order_count"),
+                     money_sum(of(kind, F.col("sale"))).alias(f"{kind}_order_amount"),
+                     F.max(of(kind, one())).alias(f"{kind}_order_apd")]
+    flags = [F.max(of(kind, F.lit(1))).cast(T.ByteType()).alias(f"_has_{kind}")
+             for kind, _, _ in kinds]
+    return (exploded.groupBy("summary_date", "customer_key").agg(*measures, *flags)
+            .withColumnRenamed("customer_key", star.customer_out))
+
+
 def daily_customer_summary(star: SalesStar, day: dt.date, batch_no: int,
                            load_time: dt.datetime, stamp_day: dt.date | None = None
                            ) -> DataFrame:
     """All six customer branches in one row per (day, customer), stamped with the batch.
 
     A measure takes its own branch's value when that branch has the pair (NULL
-    stays NULL) and 0 otherwise.
+    stays NULL) and 0 otherwise.  The three order branches share one pass over
+    the recent orders and their line totals.
     """
     key = star.customer_out
-    # Lines are totalled once, for the orders any branch can use.
-    totals = order_totals(star, _recent_orders(star, day))
-    with_totals = {"ordered", "cancelled", "shipped"}
-    branches = [(name, fn(star, day, totals) if name in with_totals else fn(star, day), own)
-                for name, fn, own in CUSTOMER_BRANCHES]
-    stacked = _stack(branches, key, CUSTOMER_MEASURE_TYPES, lambda _: F.lit(None))
+    names = [name for name, _, _ in CUSTOMER_BRANCHES]
+    own_of = {name: own for name, _, own in CUSTOMER_BRANCHES}
+    order_kinds = ("ordered", "cancelled", "shipped")
+    combined = _order_branches(star, day)
+    shaped = [combined.select(
+        "summary_date", key,
+        *[(F.col(m) if m in combined.columns else F.lit(None)).cast(t).alias(m)
+          for m, t in CUSTOMER_MEASURE_TYPES.items()],
+        *[(F.col(f"_has_{b}") if b in order_kinds else F.lit(None)).cast(T.ByteType())
+          .alias(f"_has_{b}") for b in names])]
+    for name, fn, own in CUSTOMER_BRANCHES:
+        if name in order_kinds:
+            continue
+        df = fn(star, day)
+        shaped.append(df.select(
+            "summary_date", key,
+            *[(F.col(m) if m in own else F.lit(None)).cast(t).alias(m)
+              for m, t in CUSTOMER_MEASURE_TYPES.items()],
+            *[F.lit(1 if b == name else None).cast(T.ByteType()).alias(f"_has_{b}")
+              for b in names]))
+    stacked = reduce(DataFrame.unionByName, shaped)
     aggs = []
-    for name, _, own in branches:
+    for name in names:
         present = F.max(f"_has_{name}").isNotNull()
-        for m in own:
+        for m in own_of[name]:
             aggs.append(F.when(present, F.sum(m))
                         .otherwise(F.lit(0)).cast(CUSTOMER_MEASURE_TYPES[m]).alias(m))
     return (stacked.groupBy("summary_date", key).agg(*aggs)
