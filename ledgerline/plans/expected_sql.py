@@ -426,6 +426,50 @@ FROM wh_orders o JOIN cur_customers c USING (customernumber) LEFT JOIN a USING (
 WHERE o.orderdate IS NOT NULL GROUP BY 1, 2"""
 
 
+def _key_null(table: str) -> str:
+    return " OR ".join(f"{k} IS NULL" for k in KEYS[table])
+
+
+VALIDATE_EXTRACTS = "\nUNION ALL\n".join(
+    [f"SELECT 'src_{t}' AS table_name, 'null_key' AS rule, "
+     f"count(*) FILTER (WHERE {_key_null(t)}) AS violations FROM src_{t}\n"
+     f"UNION ALL SELECT 'src_{t}', 'update_before_create', "
+     f"count(*) FILTER (WHERE update_timestamp < create_timestamp) FROM src_{t}" for t in COLUMNS]
+    + ["SELECT 'src_orderdetails', 'nonpositive_quantity', count(*) FILTER (WHERE quantityordered <= 0)"
+       " FROM src_orderdetails",
+       "SELECT 'src_orderdetails', 'null_price', count(*) FILTER (WHERE priceeach IS NULL)"
+       " FROM src_orderdetails",
+       "SELECT 'src_orders', 'unknown_status', count(*) FILTER (WHERE status IS NULL OR status NOT IN "
+       "('In Process', 'Shipped', 'Cancelled', 'On Hold', 'Disputed', 'Resolved')) FROM src_orders",
+       "SELECT 'src_orders', 'null_orderdate', count(*) FILTER (WHERE orderdate IS NULL) FROM src_orders",
+       "SELECT 'src_payments', 'negative_amount', count(*) FILTER (WHERE amount < 0) FROM src_payments",
+       "SELECT 'src_payments', 'null_paymentdate', count(*) FILTER (WHERE paymentdate IS NULL)"
+       " FROM src_payments"])
+
+EXACT_DUPLICATE_ROWS = "\nUNION ALL\n".join(
+    f"SELECT 'src_{t}' AS table_name, (SELECT count(*) FROM src_{t}) AS total_rows, "
+    f"(SELECT count(*) FROM (SELECT DISTINCT * FROM src_{t})) AS distinct_rows, "
+    f"(SELECT count(*) FROM src_{t}) - (SELECT count(*) FROM (SELECT DISTINCT * FROM src_{t})) "
+    f"AS repeated_rows, "
+    f"(SELECT count(*) FROM (SELECT DISTINCT {', '.join(KEYS[t])} FROM src_{t})) AS keys, "
+    f"(SELECT count(*) FROM (SELECT {', '.join(KEYS[t])} FROM (SELECT DISTINCT * FROM src_{t}) d "
+    f"GROUP BY {', '.join(KEYS[t])} HAVING count(*) > 1)) AS versioned_keys" for t in COLUMNS)
+
+_RELATIONS = (("orders", "customernumber", "customers", "customernumber"),
+              ("payments", "customernumber", "customers", "customernumber"),
+              ("orderdetails", "ordernumber", "orders", "ordernumber"),
+              ("orderdetails", "productcode", "products", "productcode"),
+              ("products", "productline", "productlines", "productline"),
+              ("employees", "officecode", "offices", "officecode"),
+              ("employees", "reportsto", "employees", "employeenumber"),
+              ("customers", "salesrepemployeenumber", "employees", "employeenumber"))
+
+ORPHAN_REPORT = warehouse_ctes(None) + "\n" + "\nUNION ALL\n".join(
+    f"SELECT '{c}.{col}' AS relation, count(*) AS child_rows, "
+    f"count(*) FILTER (WHERE {col} NOT IN (SELECT {pcol} FROM cur_{p} WHERE {pcol} IS NOT NULL)) "
+    f"AS orphan_rows FROM cur_{c} WHERE {col} IS NOT NULL" for c, col, p, pcol in _RELATIONS)
+
+
 
 def expected_queries() -> dict[str, str]:
     """Every expected-result SQL by the name of the job it states."""
@@ -457,5 +501,8 @@ def expected_queries() -> dict[str, str]:
         "customer_first_order_cohorts": CUSTOMER_FIRST_ORDER_COHORTS,
         "customer_recency_frequency": CUSTOMER_RECENCY_FREQUENCY,
         "sales_rep_monthly_performance": SALES_REP_MONTHLY_PERFORMANCE,
+        "validate_extracts": VALIDATE_EXTRACTS,
+        "exact_duplicate_rows": EXACT_DUPLICATE_ROWS,
+        "orphan_report": ORPHAN_REPORT,
     })
     return out
