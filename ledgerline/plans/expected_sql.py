@@ -470,6 +470,54 @@ ORPHAN_REPORT = warehouse_ctes(None) + "\n" + "\nUNION ALL\n".join(
     f"AS orphan_rows FROM cur_{c} WHERE {col} IS NOT NULL" for c, col, p, pcol in _RELATIONS)
 
 
+HOLD_BACK_ORPHANS = warehouse_ctes("2024-11-16 00:00:00") + """
+, held_orders AS (SELECT * FROM cur_orders WHERE customernumber NOT IN
+                  (SELECT customernumber FROM cur_customers))
+SELECT DISTINCT * FROM (
+  SELECT 'src_orders' AS table_name, CAST(ordernumber AS VARCHAR) AS row_key,
+         'src_customers' AS missing_parent FROM held_orders
+  UNION ALL SELECT 'src_payments', checknumber, 'src_customers' FROM cur_payments
+   WHERE customernumber NOT IN (SELECT customernumber FROM cur_customers)
+  UNION ALL SELECT 'src_orderdetails', CAST(ordernumber AS VARCHAR) || '|' || productcode, 'src_orders'
+   FROM cur_orderdetails WHERE ordernumber NOT IN (SELECT ordernumber FROM cur_orders)
+      OR ordernumber IN (SELECT ordernumber FROM held_orders)
+  UNION ALL SELECT 'src_orderdetails', CAST(ordernumber AS VARCHAR) || '|' || productcode, 'src_products'
+   FROM cur_orderdetails WHERE productcode NOT IN (SELECT productcode FROM cur_products)
+  UNION ALL SELECT 'src_products', productcode, 'src_productlines' FROM cur_products
+   WHERE productline IS NULL OR productline NOT IN (SELECT productline FROM cur_productlines)) t"""
+
+SALES_BY_TERRITORY_MONTH = warehouse_ctes("2025-01-01 00:00:00") + """
+, terr AS (SELECT c.customernumber, f.territory FROM cur_customers c
+           LEFT JOIN cur_employees e ON e.employeenumber = c.salesrepemployeenumber
+           LEFT JOIN cur_offices f ON f.officecode = e.officecode)
+SELECT CAST(date_trunc('month', s.orderdate) AS DATE) AS order_month, terr.territory,
+       count(DISTINCT s.customernumber) AS customers, count(DISTINCT s.ordernumber) AS order_count,
+       sum(s.quantityordered * s.priceeach) AS ordered_amount
+FROM star s LEFT JOIN terr USING (customernumber) WHERE s.orderdate IS NOT NULL GROUP BY 1, 2"""
+
+CUSTOMER_SALES_REP = warehouse_ctes("2024-11-16 00:00:00") + """
+SELECT c.customernumber, c.customername, c.salesrepemployeenumber, e.lastname AS rep_lastname,
+       e.firstname AS rep_firstname, e.officecode AS rep_officecode, f.territory AS rep_territory
+FROM cur_customers c LEFT JOIN cur_employees e ON e.employeenumber = c.salesrepemployeenumber
+LEFT JOIN cur_offices f ON f.officecode = e.officecode"""
+
+TOP_PRODUCTS_MONTHLY = warehouse_ctes("2025-01-01 00:00:00") + """
+SELECT order_month, rank, productcode, units FROM (
+  SELECT order_month, productcode, units,
+         CAST(row_number() OVER (PARTITION BY order_month ORDER BY units DESC,
+              CAST(productcode AS BLOB)) AS INTEGER) AS rank
+  FROM (SELECT CAST(date_trunc('month', orderdate) AS DATE) AS order_month, productcode,
+               sum(quantityordered) AS units FROM star WHERE orderdate IS NOT NULL GROUP BY 1, 2) u) r
+WHERE rank <= 10"""
+
+CREDIT_LIMIT_EXPOSURE = warehouse_ctes("2025-01-01 00:00:00") + """
+, o AS (SELECT customernumber, sum(quantityordered * priceeach) AS open_amount FROM star
+        WHERE status IN ('In Process', 'On Hold') GROUP BY 1)
+SELECT c.customernumber, c.creditlimit, o.open_amount, o.open_amount - c.creditlimit AS excess
+FROM cur_customers c JOIN o USING (customernumber)
+WHERE c.creditlimit IS NOT NULL AND o.open_amount > c.creditlimit"""
+
+
 
 def expected_queries() -> dict[str, str]:
     """Every expected-result SQL by the name of the job it states."""
@@ -504,5 +552,10 @@ def expected_queries() -> dict[str, str]:
         "validate_extracts": VALIDATE_EXTRACTS,
         "exact_duplicate_rows": EXACT_DUPLICATE_ROWS,
         "orphan_report": ORPHAN_REPORT,
+        "hold_back_orphans": HOLD_BACK_ORPHANS,
+        "sales_by_territory_month": SALES_BY_TERRITORY_MONTH,
+        "customer_sales_rep": CUSTOMER_SALES_REP,
+        "top_products_monthly": TOP_PRODUCTS_MONTHLY,
+        "credit_limit_exposure": CREDIT_LIMIT_EXPOSURE,
     })
     return out
