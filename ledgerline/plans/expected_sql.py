@@ -519,6 +519,29 @@ WHERE c.creditlimit IS NOT NULL AND o.open_amount > c.creditlimit"""
 
 
 
+def _backfill(table: str, value: str, until: str) -> str:
+    cols = COLUMNS[table]
+    key = KEYS[table][0]
+    ties = ", ".join(f"{c} DESC NULLS LAST" for c in cols if c not in (key, "update_timestamp"))
+    return f"""
+SELECT {key}, {value}, day AS effective_from_date,
+       lead(day) OVER (PARTITION BY {key} ORDER BY day) AS effective_to_date,
+       CASE WHEN lead(day) OVER (PARTITION BY {key} ORDER BY day) IS NULL THEN 1 ELSE 0 END
+         AS dw_active_record_ind
+FROM (SELECT *, lag({value}) OVER (PARTITION BY {key} ORDER BY day) AS prev,
+             row_number() OVER (PARTITION BY {key} ORDER BY day) AS n
+      FROM (SELECT *, CAST(update_timestamp AS DATE) AS day, row_number() OVER (
+              PARTITION BY {key}, CAST(update_timestamp AS DATE)
+              ORDER BY update_timestamp DESC, {ties}) AS rn
+            FROM src_{table} WHERE update_timestamp < TIMESTAMP '{until}') d WHERE rn = 1) t
+WHERE n = 1 OR prev IS DISTINCT FROM {value}"""
+
+
+BACKFILL_CUSTOMER_HISTORY = _backfill("customers", "creditlimit", "2025-01-01 00:00:00")
+BACKFILL_PRODUCT_HISTORY = _backfill("products", "msrp", "2025-01-01 00:00:00")
+
+
+
 def expected_queries() -> dict[str, str]:
     """Every expected-result SQL by the name of the job it states."""
     out = {n: customer_branch_sql(n) for n in DAILY_MEASURES}
@@ -557,5 +580,7 @@ def expected_queries() -> dict[str, str]:
         "customer_sales_rep": CUSTOMER_SALES_REP,
         "top_products_monthly": TOP_PRODUCTS_MONTHLY,
         "credit_limit_exposure": CREDIT_LIMIT_EXPOSURE,
+        "backfill_customer_history": BACKFILL_CUSTOMER_HISTORY,
+        "backfill_product_history": BACKFILL_PRODUCT_HISTORY,
     })
     return out
