@@ -53,15 +53,18 @@ class WarehouseStore:
     def committed(self) -> set[str]:
         return set(self._list(f"{self.root}/_commits"))
 
-    def current_leaves(self, table: str, pending: str | None = None) -> list[str]:
-        """Leaf folders holding each partition's current version (empty ones skipped)."""
+    def current_leaves(self, table: str, pending: str | None = None,
+                       parts: list[int] | None = None) -> list[str]:
+        """Leaf folders holding each partition's current version (empty ones skipped),
+        optionally only of the partitions in ``parts``."""
         ok = self.committed()
         if pending:
             ok.add(pending)
         leaves = []
         base = self.table_path(table)
+        wanted = None if parts is None else {f"part={p}" for p in parts}
         for part_dir in self._list(base):
-            if not _PART_DIR.match(part_dir):
+            if not _PART_DIR.match(part_dir) or (wanted is not None and part_dir not in wanted):
                 continue
             versions = [m.group(1) for v in self._list(f"{base}/{part_dir}")
                         if (m := _VERSION_DIR.match(v)) and m.group(1) in ok]
@@ -78,9 +81,14 @@ class WarehouseStore:
                 for leaf in self.current_leaves(table, pending)]
 
     # -- reading and writing ------------------------------------------------
-    def read(self, table: str, schema: T.StructType, pending: str | None = None) -> DataFrame:
-        """The table's current rows (with ``pending``'s uncommitted versions on top)."""
-        leaves = self.current_leaves(table, pending)
+    def read(self, table: str, schema: T.StructType, pending: str | None = None,
+             parts: list[int] | None = None) -> DataFrame:
+        """The table's current rows (with ``pending``'s uncommitted versions on top).
+
+        With ``parts``, only those partitions' folders are read: a batch that
+        rewrites a few key ranges never opens the others.
+        """
+        leaves = self.current_leaves(table, pending, parts)
         if not leaves:
             return empty_frame(self.spark, schema)
         df = (self.spark.read.option("basePath", self.table_path(table))

@@ -86,8 +86,7 @@ def apply_micro_batch(store: WarehouseStore, stream: KeyedStream, rows: DataFram
     if not touched:
         store.commit(version)
         return
-    stored = store.read(stream.current_table, stream.schema, pending=version)
-    in_touched = stored.where(bucket.isin(touched))
+    in_touched = store.read(stream.current_table, stream.schema, pending=version, parts=touched)
     merged = latest_per_key(in_touched.unionByName(rows), stream.key)
     keys = list(stream.key)
     old = in_touched.join(rows.select(*keys), keys, "left_semi")
@@ -111,7 +110,7 @@ def _apply_delta(store: WarehouseStore, totals: DailyTotals, current_schema: T.S
     if not months:
         return
     keys = [totals.day, *totals.group]
-    stored = store.read(totals.name, schema, pending=version).where(part.isin(months))
+    stored = store.read(totals.name, schema, pending=version, parts=months)
     summed = (stored.unionByName(delta.select(*schema.fieldNames()))
               .groupBy(*keys)
               .agg(F.sum(totals.count_col).alias(totals.count_col),
