@@ -2,22 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
+from ledgerline.session import checkpoint_root
+
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and cut its lineage.
+    """Compute ``df`` once and store it in the session's checkpoint folder.
 
-    With a checkpoint folder on the session (a shared folder on a cluster) the
-    rows are written there, so a lost executor does not force recomputing the
-    whole chain; otherwise they are kept in memory and on local disk.
+    The folder is shared on a cluster, so a lost executor costs only its running tasks.
     """
-    spark = df.sparkSession
-    if spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None):
-        if not spark.sparkContext.getCheckpointDir():
-            spark.sparkContext.setCheckpointDir(spark.conf.get("spark.checkpoint.dir"))
-        return df.checkpoint(eager=True)
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    kept.count()
-    return kept
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

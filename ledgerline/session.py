@@ -40,20 +40,18 @@ def apply_job_conf(spark: SparkSession) -> None:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for durable intermediate data.
 
-    Read from ``spark.checkpoint.dir``; jobs never pick a machine-local folder
-    themselves.  Callers (tests, a local run) set it on the session when unset.
+    Read from ``spark.checkpoint.dir``, else from the session's context.  Only a
+    single-machine session without either gets a new folder on its own disk.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    path = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not path:
-        path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        if not spark.sparkContext.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError(
                 "spark.checkpoint.dir is not set; point it at a shared folder")
-        # A single-machine session: its own disk is the shared folder.
         path = tempfile.mkdtemp(prefix="ledgerline-")
-        spark.conf.set("spark.checkpoint.dir", path)
-    spark.sparkContext.setCheckpointDir(path)
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(path)
     return path
 
 
