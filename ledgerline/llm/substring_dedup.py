@@ -26,8 +26,12 @@ _IN_COVER = np.isin(np.arange(PERIOD), COVER)
 
 
 def anchors(words: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
-    """Positions in the cover and the hashes of the anchors there."""
-    hashes = window_hashes(words, window - PERIOD + 1)
+    """Positions in the cover and the 48-bit hashes of the anchors there.
+
+    Anchors only point out where to hash whole windows, so a chance match costs a little
+    work and never a word; shorter hashes are cheaper to move.
+    """
+    hashes = window_hashes(words, window - PERIOD + 1) >> np.uint64(16)
     at = np.flatnonzero(np.resize(_IN_COVER, len(hashes)))
     return at, hashes[at]
 
@@ -110,10 +114,13 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> Dat
                     names=["doc_id", "n_words", "n_removed", "text"])
 
     found = texts.where(F.col("doc_id").isNotNull()).mapInArrow(find_anchors, hashed)
-    shared = _in_several(found).select("hash")
+    shared = found.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("hash")
     around = _by_document(found.join(shared, "hash", "left_semi"))
     whole_windows = texts.join(around, "doc_id", "left").mapInArrow(find_windows, hashed)
-    repeated = whole_windows.join(_in_several(whole_windows), "hash").where("doc_id > first_id")
+    first = (whole_windows.groupBy("hash")
+             .agg(F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("n"))
+             .where("n > 1").drop("n"))
+    repeated = whole_windows.join(first, "hash").where("doc_id > first_id")
     return texts.join(_by_document(repeated), "doc_id", "left").mapInArrow(
         keep_words, f"doc_id {kind}, n_words long, n_removed long, text string")
 
@@ -122,12 +129,5 @@ def _values(hashes: pa.ListScalar) -> np.ndarray:
     return hashes.values.to_numpy().view(np.uint64)
 
 
-def _in_several(found: DataFrame) -> DataFrame:
-    """Hashes that more than one document has, and the smallest of their ids."""
-    return (found.groupBy("hash").agg(F.min("doc_id").alias("first_id"),
-                                      F.max("doc_id").alias("last_id"))
-            .where("first_id < last_id").drop("last_id"))
-
-
 def _by_document(found: DataFrame) -> DataFrame:
     return found.groupBy("doc_id").agg(F.collect_list("hash").alias("hashes"))
