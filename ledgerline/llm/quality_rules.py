@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -50,16 +50,32 @@ def verdict(thresholds: Sequence[Threshold]) -> Column:
     return checks
 
 
-def repeated_words(windows: Column) -> Column:
-    """Words inside windows that occur more than once; windows: sorted (hash, start)."""
-    twice = F.array_sort(F.array_compact(F.transform(windows, lambda w, i: F.when(
-        (w["hash"] == F.get(windows, i - 1)["hash"]) | (w["hash"] == F.get(windows, i + 1)["hash"]),
-        w["start"]))))
-    covered = F.aggregate(
-        twice, F.struct(F.lit(-REPEAT_WINDOW).alias("last"), F.lit(0).alias("n")),
-        lambda s, start: F.struct(start.alias("last"), (
-            s["n"] + F.least(start - s["last"], F.lit(REPEAT_WINDOW))).alias("n")))
-    return covered["n"].cast("long")
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, also where a filter pulls it in."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def repeated_words(words: Column) -> Column:
+    """Words inside windows of REPEAT_WINDOW words that occur more than once."""
+    starts = F.when(F.size(words) >= REPEAT_WINDOW, F.sequence(
+        F.lit(0), F.size(words) - REPEAT_WINDOW)).otherwise(F.array().cast("array<int>"))
+    hashes = F.transform(starts, lambda i: F.xxhash64(
+        *[F.get(words, i + k) for k in range(REPEAT_WINDOW)]))
+
+    def covered(windows: Column) -> Column:
+        twice = F.array_sort(F.array_compact(F.transform(windows, lambda w, i: F.when(
+            (w["hash"] == F.get(windows, i - 1)["hash"])
+            | (w["hash"] == F.get(windows, i + 1)["hash"]), w["start"]))))
+        return F.aggregate(
+            twice, F.struct(F.lit(-REPEAT_WINDOW).alias("last"), F.lit(0).alias("n")),
+            lambda s, start: F.struct(start.alias("last"), (
+                s["n"] + F.least(start - s["last"], F.lit(REPEAT_WINDOW))).alias("n")))["n"]
+
+    # Most texts repeat no window; only the others are sorted.
+    return _bound(hashes, lambda h: F.when(
+        F.size(F.array_distinct(h)) < F.size(h), _bound(F.array_sort(F.transform(
+            h, lambda x, i: F.struct(x.alias("hash"), i.alias("start")))), covered))
+        .otherwise(0)).cast("long")
 
 
 def text_statistics(docs: DataFrame) -> DataFrame:
@@ -75,9 +91,7 @@ def text_statistics(docs: DataFrame) -> DataFrame:
         .otherwise(F.array().cast("array<string>")).alias("words"),
         F.filter(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(SPACES)) != "").alias("lines")))
     words = F.col("words")
-    starts = F.when(F.size(words) >= REPEAT_WINDOW, F.sequence(
-        F.lit(0), F.size(words) - REPEAT_WINDOW)).otherwise(F.array().cast("array<int>"))
-    counted = split.select(
+    return split.select(
         "doc_id", F.size(words).cast("long").alias("n_words"),
         F.length(F.array_join(words, "")).cast("long").alias("word_chars"),
         (F.length("text") - F.length(F.regexp_replace("text", r"[#*$%&|<>]", "")))
@@ -86,15 +100,7 @@ def text_statistics(docs: DataFrame) -> DataFrame:
         .alias("n_stop_words"),
         F.size("lines").cast("long").alias("n_lines"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
-        F.transform(starts, lambda i: F.xxhash64(*[F.get(words, i + k) for k in range(REPEAT_WINDOW)]))
-        .alias("hashes"))
-    # Most texts repeat no window; only the others are sorted.
-    windows = F.when(F.size(F.array_distinct("hashes")) < F.size("hashes"), F.array_sort(
-        F.transform("hashes", lambda h, i: F.struct(h.alias("hash"), i.alias("start")))))
-    return (counted.withColumn("windows", windows)
-            .withColumn("n_repeat_words", F.coalesce(
-                repeated_words(F.col("windows")), F.lit(0).cast("long")))
-            .drop("hashes", "windows"))
+        _bound(words, repeated_words).alias("n_repeat_words"))
 
 
 def judge_quality(docs: DataFrame, thresholds: Sequence[Threshold] = THRESHOLDS) -> DataFrame:
