@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.llm.expressions import bound
+
 SPACES = " \t\n\x0b\f\r"
 REPEAT_WINDOW = 3
 
@@ -50,11 +52,6 @@ def verdict(thresholds: Sequence[Threshold]) -> Column:
     return checks
 
 
-def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)`` with the value computed once, also where a filter pulls it in."""
-    return F.get(F.transform(F.array(value), use), F.lit(0))
-
-
 def repeated_words(words: Column) -> Column:
     """Words inside windows of REPEAT_WINDOW words that occur more than once."""
     starts = F.when(F.size(words) >= REPEAT_WINDOW, F.sequence(
@@ -72,8 +69,8 @@ def repeated_words(words: Column) -> Column:
                 s["n"] + F.least(start - s["last"], F.lit(REPEAT_WINDOW))).alias("n")))["n"]
 
     # Most texts repeat no window; only the others are sorted.
-    return _bound(hashes, lambda h: F.when(
-        F.size(F.array_distinct(h)) < F.size(h), _bound(F.array_sort(F.transform(
+    return bound(hashes, lambda h: F.when(
+        F.size(F.array_distinct(h)) < F.size(h), bound(F.array_sort(F.transform(
             h, lambda x, i: F.struct(x.alias("hash"), i.alias("start")))), covered))
         .otherwise(0)).cast("long")
 
@@ -100,7 +97,7 @@ def text_statistics(docs: DataFrame) -> DataFrame:
         .alias("n_stop_words"),
         F.size("lines").cast("long").alias("n_lines"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
-        _bound(words, repeated_words).alias("n_repeat_words"))
+        bound(words, repeated_words).alias("n_repeat_words"))
 
 
 def judge_quality(docs: DataFrame, thresholds: Sequence[Threshold] = THRESHOLDS) -> DataFrame:

@@ -14,6 +14,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerline.llm.expressions import bound
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -77,10 +79,13 @@ def _measured(rule: Rule) -> Column:
 
 def _redacted(text: Column, rule: Rule) -> Column:
     """The text with every match that counts replaced."""
-    kept = F.transform(_cut(text, rule), lambda m: F.concat(
-        m["gap"], F.when(F.length(m["value"]) >= rule.least, REPLACEMENT)
-        .otherwise(F.coalesce(m["match"], F.lit("")))))
-    return F.coalesce(F.array_join(kept, ""), text)
+    def replaced(whole: Column) -> Column:
+        kept = F.transform(_cut(whole, rule), lambda m: F.concat(
+            m["gap"], F.when(F.length(m["value"]) >= rule.least, REPLACEMENT)
+            .otherwise(F.coalesce(m["match"], F.lit("")))))
+        return F.coalesce(F.array_join(kept, ""), whole)
+
+    return bound(text, replaced)
 
 
 def scan_unseen(versions: DataFrame, ledger: DataFrame | None = None,

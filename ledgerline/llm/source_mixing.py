@@ -137,11 +137,11 @@ def mix_sources(docs: DataFrame, weights: Sequence[int] = WEIGHTS,
 
 def take_mix(docs: DataFrame, **options) -> DataFrame:
     """The mix itself: each document as many times as it is taken, with all its columns."""
+    mark = "_" * (1 + max(map(len, docs.columns)))   # longer than any name it could clash with
     taken = (mix_sources(docs, **options).where("copies > 0").groupBy("doc_id", "source", "size")
-             .agg(F.max("copies").alias("copies")))
-    return (docs.join(taken, docs["doc_id"].eqNullSafe(taken["doc_id"])
-                      & docs["source"].eqNullSafe(taken["source"])
-                      & (word_count(docs["text"]) == taken["size"]))
-            .select(*[docs[c] for c in docs.columns],
-                    F.explode(F.array_repeat(F.lit(1), taken["copies"])).alias("copy of the mix"))
-            .drop("copy of the mix"))
+             .agg(F.max("copies")).toDF(*[mark + c for c in ("id", "source", "size", "copies")]))
+    return (docs.join(taken, F.col("doc_id").eqNullSafe(F.col(mark + "id"))
+                      & F.col("source").eqNullSafe(F.col(mark + "source"))
+                      & (word_count(F.col("text")) == F.col(mark + "size")))
+            .withColumn(mark, F.explode(F.array_repeat(F.lit(1), F.col(mark + "copies"))))
+            .select(docs.columns))
