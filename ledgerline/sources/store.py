@@ -5,7 +5,7 @@ large tables (so a batch rewrites only the ranges its staged keys fall in),
 the month for summaries, and one partition for small dimensions.  A batch
 attempt writes its new partitions under ``version=<batch>-<attempt>`` and
 commits by creating one marker file; until then readers ignore the attempt.
-A partition's current content is its latest committed version.  A partition
+A partition's current content is the version committed last.  A partition
 that a batch empties gets an empty marker version.  Nothing is overwritten or
 deleted, so a failed attempt leaves every table as it was, and a resumed
 attempt continues with the versions it already wrote.
@@ -50,16 +50,18 @@ class WarehouseStore:
     def table_path(self, table: str) -> str:
         return f"{self.root}/tables/{table}"
 
-    def committed(self) -> set[str]:
-        return set(self._list(f"{self.root}/_commits"))
+    def committed(self) -> dict[str, int]:
+        """Committed versions and their place in the order of commits."""
+        names = (name.split("=", 1) for name in self._list(f"{self.root}/_commits"))
+        return {version: int(place) for place, version in names}
 
     def current_leaves(self, table: str, pending: str | None = None,
                        parts: list[int] | None = None) -> list[str]:
         """Leaf folders holding each partition's current version (empty ones skipped),
         optionally only of the partitions in ``parts``."""
         ok = self.committed()
-        if pending:
-            ok.add(pending)
+        if pending:   # the running attempt sees its own writes first
+            ok[pending] = max(ok.values(), default=0) + 1
         leaves = []
         base = self.table_path(table)
         wanted = None if parts is None else {f"part={p}" for p in parts}
@@ -70,7 +72,7 @@ class WarehouseStore:
                         if (m := _VERSION_DIR.match(v)) and m.group(1) in ok]
             if not versions:
                 continue
-            leaf = f"{base}/{part_dir}/version={max(versions)}"
+            leaf = f"{base}/{part_dir}/version={max(versions, key=ok.get)}"
             if EMPTY_MARKER not in self._list(leaf):
                 leaves.append(leaf)
         return leaves
@@ -133,5 +135,8 @@ class WarehouseStore:
         return self._fs.exists(self._Path(f"{self.root}/_attempts/{version}/{table}"))
 
     def commit(self, version: str) -> None:
-        self._fs.mkdirs(self._Path(f"{self.root}/_commits"))
-        self._fs.create(self._Path(f"{self.root}/_commits/{version}")).close()
+        done = self.committed()
+        if version not in done:
+            self._fs.mkdirs(self._Path(f"{self.root}/_commits"))
+            place = max(done.values(), default=0) + 1
+            self._fs.create(self._Path(f"{self.root}/_commits/{place:08d}={version}")).close()

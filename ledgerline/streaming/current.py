@@ -15,6 +15,7 @@ recognised by its marker and skipped, so no row is lost or applied twice.
 
 from __future__ import annotations
 
+import threading
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -75,9 +76,13 @@ def _contributions(rows: DataFrame, totals: DailyTotals, sign: int) -> DataFrame
 
 
 def apply_micro_batch(store: WarehouseStore, stream: KeyedStream, rows: DataFrame,
-                      batch_id: int) -> None:
-    """Merge one micro-batch of change rows into the current table and the totals."""
-    version = f"{batch_id:08d}-stream"
+                      batch_id: int, run: str) -> None:
+    """Merge one micro-batch of change rows into the current table and the totals.
+
+    ``run`` names the stream's checkpoint, so that neither another stream in the same store
+    nor a fresh start is taken for a replay.
+    """
+    version = f"{stream.current_table}-{run}-{batch_id:08d}"
     if version in store.committed():
         return                                   # a replay of a committed micro-batch
     rows = latest_per_key(rows.select(*stream.schema.fieldNames()), stream.key)
@@ -125,11 +130,18 @@ def start(spark: SparkSession, stream: KeyedStream, source_dir: str, store_root:
     store = WarehouseStore(spark, store_root)
     reader = (spark.readStream.schema(stream.schema)
               .option("maxFilesPerTrigger", files_per_batch).parquet(source_dir))
-    writer = (reader.writeStream
-              .foreachBatch(lambda df, batch_id: apply_micro_batch(store, stream, df, batch_id))
-              .option("checkpointLocation", checkpoint))
+    started, run = threading.Event(), []
+
+    def merge(rows: DataFrame, batch_id: int) -> None:
+        started.wait()
+        apply_micro_batch(store, stream, rows, batch_id, run[0])
+
+    writer = reader.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    query = writer.start()
+    run.append(query.id)   # kept in the checkpoint, so the same after a restart
+    started.set()
+    return query
 
 
 def read_current(spark: SparkSession, stream: KeyedStream, store_root: str) -> DataFrame:
