@@ -95,8 +95,11 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     captures = warc.assemble_captures(warc.read_records(spark, archives)).select(
         "capture_id", F.col("metadata.fields")["page-id"].cast("long").alias("page_id"),
         "response.payload_bytes", "response.payload_digest",
-        F.col("response.type").alias("record_type"), F.col("response.refers_to").alias("target"))
+        F.col("response.type").alias("record_type"), 
+        # A response looks up itself, so that they don't all meet under a null key.
+        F.coalesce("response.refers_to", "capture_id").alias("target"))
     stored = captures.where("record_type = 'response'").select(
-        F.col("capture_id").alias("target"), F.col("page_id").alias("refers_to"))
+        F.col("capture_id").alias("target"), F.col("page_id").alias("stored_id"))
     return captures.join(stored, "target", "left").select(
-        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+        "page_id", "payload_bytes", "payload_digest", "record_type",
+        F.when(F.col("record_type") == "revisit", F.col("stored_id")).alias("refers_to"))
