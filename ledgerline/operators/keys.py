@@ -1,55 +1,39 @@
 """Surrogate keys that never change.
 
 New natural keys of a batch get ``previous maximum + rank by key``.  A global
-``row_number()`` would sort every new key in one task, so keys are first cut
-into ordered ranges by an expression monotone in the key (fixed-width numeric
-buckets, or a text prefix, whose byte order agrees with the key's).  Each range
-is ranked in its own task, ranges are counted, and a running offset over the
-(few) range counts turns local ranks into global ones.  The result equals
-``max_id + row_number() OVER (ORDER BY key)`` whatever the partitioning.
+``row_number()`` would sort every new key in one task.  Instead Spark cuts the keys into
+ordered ranges of about equal size, by bounds it samples from them, each range is sorted in
+its own task, and a running offset over the ranges' row counts turns places within a range
+into ranks.  The result equals ``max_id + row_number() OVER (ORDER BY key)`` whatever the
+partitioning, for numbers and text alike.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-RANGE_BUCKETS = 64
-
+from ledgerline.functions.materialize import materialize
 
-def _range_bucket(df: DataFrame, key: str, buckets: int) -> Column:
-    dtype = df.schema[key].dataType
-    if isinstance(dtype, (T.LongType, T.IntegerType, T.ShortType, T.ByteType)):
-        bounds = df.agg(F.min(key).alias("lo"), F.max(key).alias("hi")).first()
-        lo, hi = bounds["lo"], bounds["hi"]
-        if lo is None:
-            return F.lit(0)
-        width = max(1, -(-(hi - lo + 1) // buckets))
-        return F.floor((F.col(key) - F.lit(lo)) / F.lit(width)).cast("long")
-    # Text: a short prefix is ordered like the whole string (binary order).
-    return F.substring(F.col(key), 1, 2)
+_ROW_BITS = 33   # monotonically_increasing_id: task number above, row within the task below
 
 
-def rank_by_key(df: DataFrame, key: str, out: str, offset: Column | int = 0,
-                buckets: int = RANGE_BUCKETS) -> DataFrame:
+def rank_by_key(df: DataFrame, key: str, out: str, offset: Column | int = 0) -> DataFrame:
     """Add ``out`` = offset + the row's rank by ``key`` (keys are unique)."""
-    bucketed = df.withColumn("_bucket", _range_bucket(df, key, buckets))
-    local = bucketed.withColumn(
-        "_local", F.row_number().over(Window.partitionBy("_bucket").orderBy(F.col(key))))
-    counts = bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    # One row per range: a tiny table, so an unpartitioned running sum is cheap.
-    offsets = counts.select(
-        "_bucket",
-        (F.sum("_n").over(Window.orderBy("_bucket")
-                          .rowsBetween(Window.unboundedPreceding, -1))).alias("_before"))
+    # Stored once, as sampled bounds may differ when the plan runs again.
+    placed = materialize(df.repartitionByRange(F.col(key)).sortWithinPartitions(key)
+                         .withColumn("_place", F.monotonically_increasing_id()))
+    placed = placed.withColumn("_range", F.shiftright("_place", _ROW_BITS))
+    # One row per range, at most spark.sql.shuffle.partitions of them.
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = placed.groupBy("_range").agg(F.count(F.lit(1)).alias("_n")).select(
+        "_range", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
     offset_col = offset if isinstance(offset, Column) else F.lit(offset)
-    return (local.join(F.broadcast(offsets), "_bucket")
-            .withColumn(out, (offset_col + F.coalesce("_before", F.lit(0)) + F.col("_local"))
-                        .cast(T.LongType()))
-            .drop("_bucket", "_local", "_before"))
+    in_range = F.col("_place").bitwiseAND(F.lit((1 << _ROW_BITS) - 1)) + 1
+    return (placed.join(F.broadcast(offsets), "_range")
+            .withColumn(out, (offset_col + F.col("_before") + in_range).cast(T.LongType()))
+            .drop("_range", "_place", "_before"))
 
 
 def max_id(target: DataFrame, id_col: str) -> int:
@@ -62,8 +46,3 @@ def assign_surrogate_keys(new_keys: DataFrame, target: DataFrame, key: str, id_c
                           ) -> DataFrame:
     """Give each new key ``max(id in target) + rank``; existing ids are untouched."""
     return rank_by_key(new_keys, key, id_col, offset=max_id(target, id_col))
-
-
-def new_keys_only(staged: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Staged rows whose key the target does not hold yet."""
-    return staged.join(target.select(*keys).distinct(), list(keys), "left_anti")
