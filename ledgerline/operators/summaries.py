@@ -11,7 +11,7 @@ fact fans out across another.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -102,10 +102,11 @@ def order_totals(star: SalesStar, orders: DataFrame | None = None) -> DataFrame:
     With ``orders``, only the lines of those orders are totalled (a batch's
     summaries need the recently active orders, not the whole history).
     """
-    priced = priced_lines(star)
     if orders is not None:
-        priced = priced.join(orders.select("order_key"), "order_key", "left_semi")
-    return (priced.groupBy("order_key")
+        # Cut before anything else, so that it reaches the change records of the lines.
+        star = replace(star, lines=star.lines.join(orders.select("order_key"), "order_key",
+                                                   "left_semi"))
+    return (priced_lines(star).groupBy("order_key")
             .agg(F.count(F.lit(1)).alias("line_count"),
                  F.sum("sale").alias("sale"), F.sum("cost").alias("cost"),
                  F.sum("mrp").alias("mrp")))
@@ -116,8 +117,8 @@ def _by_day_customer(orders: DataFrame, day_col: str, out: str) -> DataFrame:
                          cast_date(day_col).alias("summary_date"))
 
 
-def _recent_orders(star: SalesStar, day: dt.date) -> DataFrame:
-    """Orders that can reach a customer summary from ``day`` on."""
+def recent_orders(star: SalesStar, day: dt.date) -> DataFrame:
+    """Orders that can reach a daily summary from ``day`` on."""
     return star.orders.where(_since("orderdate", day)
                              | ((F.col("status") == "Cancelled") & _since("cancelleddate", day))
                              | ((F.col("status") == "Shipped") & _since("shippeddate", day)))
@@ -229,7 +230,7 @@ def _order_branches(star: SalesStar, day: dt.date) -> DataFrame:
     Each recent order emits up to three (kind, day) events; measures of a kind are
     aggregated over its events only, and ``_has_<kind>`` marks the pairs it has.
     """
-    recent = _recent_orders(star, day)
+    recent = recent_orders(star, day)
     totals = order_totals(star, recent)
     kinds = (("ordered", "orderdate", F.lit(True)),
              ("cancelled", "cancelleddate", F.col("status") == "Cancelled"),

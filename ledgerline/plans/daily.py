@@ -11,26 +11,53 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerline.functions.columns import midnight
+from ledgerline.functions.latest import current_as_of
 from ledgerline.functions.materialize import materialize
 from ledgerline.operators import summaries as S
 from ledgerline.plans.asof import warehouse_as_of
-from ledgerline.sources.tables import batch_number_of
+from ledgerline.schemas import SPECS
+from ledgerline.sources.tables import batch_number_of, read_source
 
 DEFAULT_DAY = dt.date(2024, 11, 15)
 
 
 def _star(spark: SparkSession, source_dir: str, day: dt.date) -> S.SalesStar:
-    """The star as of ``day``.  Its large current tables are computed once and cut
-    from their lineage, since every summary branch reads them again."""
-    star = S.star_from_asof(warehouse_as_of(spark, source_dir, day))
-    star.orders = materialize(star.orders)
-    star.lines = materialize(star.lines)
-    star.payments = materialize(star.payments)
+    """The star as of ``day``; nothing of it is computed before a summary asks for it."""
+    return S.star_from_asof(warehouse_as_of(spark, source_dir, day))
+
+
+def _recent_star(spark: SparkSession, source_dir: str, day: dt.date, since: dt.date,
+                 all_orders: bool = False) -> S.SalesStar:
+    """With only the orders active from ``since`` on, unless ``all_orders``, and their lines.
+
+    The orders are computed once.  The change records of lines are cut to them before the
+    current images are taken, so the lines of old orders are read but never shuffled by key.
+    """
+    warehouse = warehouse_as_of(spark, source_dir, day)
+    star = S.star_from_asof(warehouse)
+    if all_orders:
+        star.orders = materialize(star.orders)
+        recent = S.recent_orders(star, since)
+    else:
+        recent = star.orders = materialize(S.recent_orders(star, since))
+    changes = read_source(spark, source_dir, "orderdetails")
+    changes = changes.join(recent.select(F.col("order_key").alias("ordernumber")), "ordernumber",
+                           "left_semi").select(changes.columns)
+    warehouse.lines_current = current_as_of(changes, SPECS["orderdetails"].key, day)
+    star.lines = S.star_from_asof(warehouse).lines
     return star
 
 
+def _product_summary(spark: SparkSession, source_dir: str, day: dt.date, since: dt.date,
+                     batch_no: int, load_time: dt.datetime) -> DataFrame:
+    star = _recent_star(spark, source_dir, day, since)
+    star.lines = materialize(star.lines)   # both product measures read them
+    return S.daily_product_summary(star, since, batch_no, load_time)
+
+
 def _batch(spark, source_dir, day, batch_no, load_time):
     if batch_no is None:
         batch_no = batch_number_of(spark, source_dir, day)
@@ -39,17 +66,17 @@ def _batch(spark, source_dir, day, batch_no, load_time):
 
 def customer_ordered(spark: SparkSession, source_dir: str, day: dt.date = DEFAULT_DAY) -> DataFrame:
     """Per customer and order day from ``day`` on: orders and their line amounts."""
-    return S.customer_ordered(_star(spark, source_dir, day), day)
+    return S.customer_ordered(_recent_star(spark, source_dir, day, day), day)
 
 
 def customer_cancelled(spark: SparkSession, source_dir: str, day: dt.date = DEFAULT_DAY) -> DataFrame:
     """Per customer and cancellation day from ``day`` on: cancelled orders and amounts."""
-    return S.customer_cancelled(_star(spark, source_dir, day), day)
+    return S.customer_cancelled(_recent_star(spark, source_dir, day, day), day)
 
 
 def customer_shipped(spark: SparkSession, source_dir: str, day: dt.date = DEFAULT_DAY) -> DataFrame:
     """Per customer and ship day from ``day`` on: shipped orders and amounts."""
-    return S.customer_shipped(_star(spark, source_dir, day), day)
+    return S.customer_shipped(_recent_star(spark, source_dir, day, day), day)
 
 
 def customer_payments(spark: SparkSession, source_dir: str, day: dt.date = DEFAULT_DAY) -> DataFrame:
@@ -72,17 +99,18 @@ def daily_customer_summary(spark: SparkSession, source_dir: str, day: dt.date =
                            load_time: dt.datetime | None = None) -> DataFrame:
     """All daily customer measures in one row per (day, customer), stamped with the batch."""
     batch_no, load_time = _batch(spark, source_dir, day, batch_no, load_time)
-    return S.daily_customer_summary(_star(spark, source_dir, day), day, batch_no, load_time)
+    star = _recent_star(spark, source_dir, day, day, all_orders=True)
+    return S.daily_customer_summary(star, day, batch_no, load_time)
 
 
 def product_ordered(spark: SparkSession, source_dir: str, day: dt.date = DEFAULT_DAY) -> DataFrame:
     """Per product and order day from ``day`` on: ordering customers and line amounts."""
-    return S.product_ordered(_star(spark, source_dir, day), day)
+    return S.product_ordered(_recent_star(spark, source_dir, day, day), day)
 
 
 def product_cancelled(spark: SparkSession, source_dir: str, day: dt.date = DEFAULT_DAY) -> DataFrame:
     """Per product and cancellation day from ``day`` on: cancelled amounts."""
-    return S.product_cancelled(_star(spark, source_dir, day), day)
+    return S.product_cancelled(_recent_star(spark, source_dir, day, day), day)
 
 
 def daily_product_summary(spark: SparkSession, source_dir: str, day: dt.date = DEFAULT_DAY,
@@ -90,7 +118,7 @@ def daily_product_summary(spark: SparkSession, source_dir: str, day: dt.date = D
                           load_time: dt.datetime | None = None) -> DataFrame:
     """Ordered and cancelled product measures folded into one row per (day, product)."""
     batch_no, load_time = _batch(spark, source_dir, day, batch_no, load_time)
-    return S.daily_product_summary(_star(spark, source_dir, day), day, batch_no, load_time)
+    return _product_summary(spark, source_dir, day, day, batch_no, load_time)
 
 
 def monthly_customer_summary(spark: SparkSession, source_dir: str, day: dt.date = DEFAULT_DAY,
@@ -99,7 +127,8 @@ def monthly_customer_summary(spark: SparkSession, source_dir: str, day: dt.date
     """Monthly customer totals from ``day``'s month on, rebuilt from the daily rows."""
     batch_no, load_time = _batch(spark, source_dir, day, batch_no, load_time)
     month = day.replace(day=1)
-    daily = S.daily_customer_summary(_star(spark, source_dir, day), month, batch_no, load_time)
+    star = _recent_star(spark, source_dir, day, month, all_orders=True)
+    daily = S.daily_customer_summary(star, month, batch_no, load_time)
     return S.monthly_customer_summary(daily, "customernumber", month, batch_no, day, load_time)
 
 
@@ -109,13 +138,12 @@ def monthly_product_summary(spark: SparkSession, source_dir: str, day: dt.date =
     """Monthly product totals from ``day``'s month on, rebuilt from the daily rows."""
     batch_no, load_time = _batch(spark, source_dir, day, batch_no, load_time)
     month = day.replace(day=1)
-    daily = S.daily_product_summary(_star(spark, source_dir, day), month, batch_no, load_time)
+    daily = _product_summary(spark, source_dir, day, month, batch_no, load_time)
     return S.monthly_product_summary(daily, "productcode", month, batch_no, day, load_time)
 
 
 def order_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each current order with its current lines totalled once: count, units and amount."""
-    from pyspark.sql import functions as F
     from ledgerline.functions.columns import SUM_MONEY, extended_amount
     from ledgerline.plans.asof import current_table
     orders = current_table(spark, source_dir, "orders", None)

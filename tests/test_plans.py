@@ -46,3 +46,25 @@ def test_as_of_cutoff_reaches_the_scans(spark, name):
     assert scans
     for line in scans:
         assert re.search(r"PushedFilters: \[.*LessThan\(update_timestamp", line), line[:300]
+
+
+def _scanned(df) -> set[str]:
+    return set(re.findall(r"src_\w+(?=\.parquet)", _plan(df)))
+
+
+def test_single_measures_read_only_the_tables_they_need(spark):
+    folder = data_dir("sf0.001")
+    for job, tables in ((daily.customer_new, {"src_customers"}),
+                        (daily.customer_payments, {"src_payments"}),
+                        (daily.customer_first_order, {"src_orders"})):
+        df = job(spark, folder)
+        assert "ExistingRDD" not in _plan(df)   # nothing was computed ahead
+        assert tables <= _scanned(df) <= tables | {"src_customers"}
+
+
+def test_lines_are_cut_to_recent_orders_before_their_current_images_are_taken(spark):
+    plan = daily.customer_ordered(spark, data_dir("sf0.001"))._jdf.queryExecution().optimizedPlan()
+    lines = plan.toString().splitlines()
+    scan = next(i for i, line in enumerate(lines) if "Relation" in line and "orderlinenumber" in line)
+    above = [line for line in lines[:scan] if re.match(r"[ :]*(\+|:)- (Aggregate|Join)", line)]
+    assert "Join LeftSemi" in above[-1]
