@@ -57,6 +57,17 @@ def ntz_literal(value: dt.datetime | None) -> Column:
     return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast(T.TimestampNTZType())
 
 
+def exact_text(c: str | Column, data_type: T.DataType) -> Column:
+    """A value as text: times always with six decimals, everything else as Spark writes it."""
+    text = col_or_name(c).cast(T.StringType())
+    if not isinstance(data_type, (T.TimestampType, T.TimestampNTZType)):
+        return text
+    # Spark drops trailing zeros of the fraction, and the point of a whole second.
+    return F.concat(F.substring_index(text, ".", 1), F.lit("."),
+                    F.rpad(F.when(F.contains(text, F.lit(".")), F.substring_index(text, ".", -1))
+                           .otherwise(F.lit("")), 6, "0"))
+
+
 def batch_stamps(batch_no: int, batch_date: dt.date, load_time: dt.datetime,
                  time_col: str = "dw_create_timestamp") -> list[Column]:
     """The load time, batch number and batch date as typed literal columns."""

@@ -16,7 +16,8 @@ from pyspark.sql import types as T
 
 from ledgerline.functions.columns import (SUM_AMOUNT, SUM_MONEY, cast_date, extended_amount,
                                           month_start)
-from ledgerline.functions.latest import earliest_per_key, next_midnight
+from ledgerline.functions.latest import earliest_per_key
+from ledgerline.functions.materialize import materialize
 from ledgerline.operators.versions import as_of_lookup, image_versions
 from ledgerline.plans.asof import AsOfWarehouse, current_table, warehouse_as_of
 from ledgerline.sources.tables import read_source
@@ -116,6 +117,43 @@ def customer_balance(spark: SparkSession, source_dir: str, day: dt.date = YEAR_E
                                       - F.col("paid_amount").cast(exact)).cast(SUM_AMOUNT))
 
 
+def receivables_aging(spark: SparkSession, source_dir: str, day: dt.date = YEAR_END) -> DataFrame:
+    """Per customer: the unpaid amount of shipped orders by age, oldest orders settled first.
+
+    Credit is what was paid plus what negative orders give back.  Orders of one ship day have
+    one age, so amounts are totalled by customer and day before anything is settled: however
+    many orders a customer has, the running total sees one row per day.
+    """
+    exact = T.DecimalType(36, 8)   # leaves room for differences with all 8 decimals
+    nothing = F.lit(0).cast(exact)
+    wh = warehouse_as_of(spark, source_dir, day)
+    days = (wh.orders.where(F.col("status") == "Shipped")
+            .select("ordernumber", "customernumber", cast_date("shippeddate").alias("ship_day"))
+            .join(_order_amounts(wh), "ordernumber")
+            .groupBy("customernumber", "ship_day")
+            .agg(F.coalesce(F.sum(F.when(F.col("amount") > 0, F.col("amount"))), F.lit(0))
+                 .cast(exact).alias("due"),
+                 F.coalesce(F.sum(F.when(F.col("amount") < 0, -F.col("amount"))), F.lit(0))
+                 .cast(exact).alias("returned")))
+    paid = wh.payments.groupBy("customernumber").agg(F.sum("amount").cast(exact).alias("paid"))
+    customer = Window.partitionBy("customernumber")
+    so_far = (customer.orderBy(F.col("ship_day").asc_nulls_first())
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    credit = (F.coalesce("paid", nothing) + F.sum("returned").over(customer)).cast(exact)
+    open_now = F.least("due", F.greatest(
+        (F.sum("due").over(so_far).cast(exact) - F.greatest(credit, nothing)).cast(exact), nothing))
+    age = F.datediff(F.lit(day), F.col("ship_day"))
+    spans = {"days_0_30": age <= 30, "days_31_60": age.between(31, 60),
+             "days_61_90": age.between(61, 90), "days_over_90": age.isNull() | (age > 90)}
+    return (days.join(paid, "customernumber", "left")
+            .select("customernumber", "ship_day", open_now.alias("open"))
+            .where(F.col("open") > 0)
+            .groupBy("customernumber")
+            .agg(F.sum("open").cast(SUM_AMOUNT).alias("open_amount"),
+                 *[F.sum(F.when(span, F.col("open")).otherwise(nothing)).cast(SUM_AMOUNT)
+                   .alias(name) for name, span in spans.items()]))
+
+
 def credit_limit_exposure(spark: SparkSession, source_dir: str,
                           day: dt.date = YEAR_END) -> DataFrame:
     """Customers whose open, unshipped orders exceed their current credit limit."""
@@ -247,6 +285,39 @@ def top_products_monthly(spark: SparkSession, source_dir: str, day: dt.date = YE
             .select("order_month", "rank", "productcode", "units"))
 
 
+def products_ordered_together(spark: SparkSession, source_dir: str,
+                              day: dt.date = YEAR_END) -> DataFrame:
+    """Pairs of products found in the same orders, and how much more often than by chance.
+
+    Pairs are formed inside each order and counted before they are shuffled, so best sellers
+    cost a counter rather than a hot key.  An order counts once for each of its products and
+    once for itself (no product), which gives every total of the lift from one pass.
+    """
+    wh = warehouse_as_of(spark, source_dir, day)
+    baskets = (wh.lines_current.select("ordernumber", "productcode")
+               .join(wh.products.select("productcode"), "productcode", "left_semi")
+               .join(wh.orders.select("ordernumber"), "ordernumber", "left_semi")
+               .groupBy("ordernumber").agg(F.array_sort(F.collect_set("productcode")).alias("has")))
+    no_product = F.array(F.lit(None).cast(T.StringType()))
+    counts = materialize(
+        baskets.select("has", F.posexplode(F.concat(no_product, "has")).alias("place", "product_a"))
+        .select("product_a", F.explode(
+            F.when(F.col("place") == 0, F.concat(no_product, "has"))
+            .otherwise(F.slice("has", F.col("place") + 1, F.size("has")))).alias("product_b"))
+        .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders")))
+    single = counts.where(F.col("product_a").isNull() & F.col("product_b").isNotNull())
+    all_orders = counts.where(F.col("product_b").isNull()).select("orders").first()
+    total = all_orders["orders"] if all_orders else 0
+    chance = F.col("orders_a").cast("double") * F.col("orders_b").cast("double")
+    return (counts.where(F.col("product_a").isNotNull())
+            .withColumnRenamed("orders", "orders_together")
+            .join(single.select(F.col("product_b").alias("product_a"),
+                                F.col("orders").alias("orders_a")), "product_a")
+            .join(single.select("product_b", F.col("orders").alias("orders_b")), "product_b")
+            .select("product_a", "product_b", "orders_together", "orders_a", "orders_b",
+                    (F.col("orders_together") * F.lit(float(total)) / chance).alias("lift")))
+
+
 def top_customers_by_payments(spark: SparkSession, source_dir: str, top_n: int = 20) -> DataFrame:
     """The customers who paid the most in total (a top-k report)."""
     customers = current_table(spark, source_dir, "customers", None).select(

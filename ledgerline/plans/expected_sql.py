@@ -540,6 +540,56 @@ WHERE n = 1 OR prev IS DISTINCT FROM {value}"""
 BACKFILL_CUSTOMER_HISTORY = _backfill("customers", "creditlimit", "2025-01-01 00:00:00")
 BACKFILL_PRODUCT_HISTORY = _backfill("products", "msrp", "2025-01-01 00:00:00")
 
+RECEIVABLES_AGING = warehouse_ctes("2025-01-01 00:00:00") + """
+, amounts AS (SELECT customernumber, ordernumber, CAST(shippeddate AS DATE) AS shipped,
+                     CAST(sum(quantityordered * priceeach) AS DECIMAL(38, 8)) AS amount
+              FROM star WHERE status = 'Shipped' GROUP BY 1, 2, 3)
+, credit AS (SELECT customernumber, sum(amount) AS credit FROM (
+               SELECT customernumber, amount FROM wh_payments
+               UNION ALL SELECT customernumber, -amount FROM amounts WHERE amount < 0) c GROUP BY 1)
+, due AS (SELECT a.*, greatest(coalesce(credit, 0), 0) AS credit, sum(amount) OVER (
+            PARTITION BY customernumber ORDER BY shipped NULLS FIRST, ordernumber) AS so_far
+          FROM amounts a LEFT JOIN credit USING (customernumber) WHERE amount > 0)
+, unpaid AS (SELECT customernumber, DATE '2024-12-31' - shipped AS age,
+                    least(amount, greatest(so_far - credit, 0)) AS amount FROM due)
+SELECT customernumber, sum(amount), coalesce(sum(amount) FILTER (age <= 30), 0),
+       coalesce(sum(amount) FILTER (age BETWEEN 31 AND 60), 0),
+       coalesce(sum(amount) FILTER (age BETWEEN 61 AND 90), 0),
+       coalesce(sum(amount) FILTER (age > 90 OR age IS NULL), 0)
+FROM unpaid WHERE amount > 0 GROUP BY 1"""
+
+PRODUCTS_ORDERED_TOGETHER = warehouse_ctes("2025-01-01 00:00:00") + """
+, has AS (SELECT DISTINCT ordernumber, productcode FROM star)
+, n AS (SELECT productcode, count(*) AS orders FROM has GROUP BY 1)
+SELECT p.a, p.b, p.together, na.orders, nb.orders,
+       p.together * (SELECT count(DISTINCT ordernumber) FROM has)::DOUBLE
+         / (na.orders::DOUBLE * nb.orders)
+FROM (SELECT x.productcode AS a, y.productcode AS b, count(*) AS together
+      FROM has x JOIN has y USING (ordernumber) WHERE x.productcode < y.productcode
+      GROUP BY 1, 2) p
+JOIN n na ON na.productcode = p.a JOIN n nb ON nb.productcode = p.b"""
+
+
+def _source_changes(table: str) -> str:
+    key = " || '|' || ".join(f"CAST({{0}}.{k} AS VARCHAR)" for k in KEYS[table])
+    match = " AND ".join(f"o.{k} = n.{k}" for k in KEYS[table])
+
+    def text(side: str, column: str) -> str:
+        if column.endswith(("_timestamp", "date")):
+            return f"strftime({side}.{column}, '%Y-%m-%d %H:%M:%S.%f')"
+        return f"CAST({side}.{column} AS VARCHAR)"
+
+    images = (current_cte(table, "2024-07-02 00:00:00").replace(f"cur_{table}", "o", 1) + ", "
+              + current_cte(table, "2024-11-16 00:00:00").replace(f"cur_{table}", "n", 1))
+    rows = [f"SELECT 'src_{table}', {key.format('n')}, '', 'added', NULL, NULL FROM n "
+            f"WHERE NOT EXISTS (SELECT 1 FROM o WHERE {match})"]
+    rows += [f"SELECT 'src_{table}', {key.format('n')}, '{c}', 'changed', {text('o', c)}, "
+             f"{text('n', c)} FROM o JOIN n ON {match} WHERE o.{c} IS DISTINCT FROM n.{c}"
+             for c in COLUMNS[table] if c not in KEYS[table] and c != "update_timestamp"]
+    return f"SELECT * FROM (WITH {images} {' UNION ALL '.join(rows)})"
+
+
+SOURCE_CHANGE_AUDIT = " UNION ALL ".join(_source_changes(t) for t in COLUMNS)
 
 
 def expected_queries() -> dict[str, str]:
@@ -580,6 +630,9 @@ def expected_queries() -> dict[str, str]:
         "customer_sales_rep": CUSTOMER_SALES_REP,
         "top_products_monthly": TOP_PRODUCTS_MONTHLY,
         "credit_limit_exposure": CREDIT_LIMIT_EXPOSURE,
+        "receivables_aging": RECEIVABLES_AGING,
+        "products_ordered_together": PRODUCTS_ORDERED_TOGETHER,
+        "source_change_audit": SOURCE_CHANGE_AUDIT,
         "backfill_customer_history": BACKFILL_CUSTOMER_HISTORY,
         "backfill_product_history": BACKFILL_PRODUCT_HISTORY,
     })
