@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.functions.materialize import materialize
 from ledgerline.llm import (byte_bpe, embedding_dedup, language_id, license_scan, minhash_dedup,
                             quality_rules, secret_scan, source_mixing, substring_dedup, warc)
 from ledgerline.session import fresh_scratch_path
@@ -92,12 +93,13 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Pages written to WARC archives and read back, one row per capture."""
     archives = fresh_scratch_path(spark, "archives")
     warc.write_archives(_table(spark, folder, "pages"), archives)
-    captures = warc.assemble_captures(warc.read_records(spark, archives)).select(
+    # Stored once without payloads, so that revisits can look up responses without a second parse.
+    captures = materialize(warc.assemble_captures(warc.read_records(spark, archives)).select(
         "capture_id", F.col("metadata.fields")["page-id"].cast("long").alias("page_id"),
         "response.payload_bytes", "response.payload_digest",
-        F.col("response.type").alias("record_type"), 
+        F.col("response.type").alias("record_type"),
         # A response looks up itself, so that they don't all meet under a null key.
-        F.coalesce("response.refers_to", "capture_id").alias("target"))
+        F.coalesce("response.refers_to", "capture_id").alias("target")))
     stored = captures.where("record_type = 'response'").select(
         F.col("capture_id").alias("target"), F.col("page_id").alias("stored_id"))
     return captures.join(stored, "target", "left").select(

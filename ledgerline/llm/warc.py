@@ -155,18 +155,19 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     twice counts once.
     """
     answers = F.col("type").isin("response", "revisit")
-    response = records.where(answers).select(
-        F.col("record_id").alias("capture_id"), "uri", F.struct(
-            "type", "payload_bytes", "payload_digest", "refers_to", "payload").alias("response")
-        ).dropDuplicates(["capture_id"])
-    named = records.select("record_id", answers.alias("answer"),
-                           F.explode("concurrent_to").alias("other"))
-    ties = named.where("NOT answer").select("record_id", F.col("other").alias("capture_id")).unionByName(
-        named.where("answer").select(F.col("other").alias("record_id"),
-                                     F.col("record_id").alias("capture_id")))
+    # Nested only at the end: payloads that the caller doesn't ask for are never shuffled.
+    response = (records.where(answers).withColumnRenamed("record_id", "capture_id")
+                .select("capture_id", "uri", "type", "payload_bytes", "payload_digest", "refers_to",
+                        "payload").dropDuplicates(["capture_id"]))
+    own, other = F.col("record_id"), F.col("other")
+    ties = (records.select("record_id", answers.alias("answer"), F.explode("concurrent_to").alias("other"))
+            .select(F.when(F.col("answer"), other).otherwise(own).alias("record_id"),
+                    F.when(F.col("answer"), own).otherwise(other).alias("capture_id")))
     rest = (records.where(~answers).select("record_id", "type", "uri", "fields").join(ties, "record_id")
             .groupBy("capture_id").agg(
                 F.max(F.when(F.col("type") == "request", F.struct("record_id", "uri"))).alias("request"),
                 F.first(F.when(F.col("type") == "metadata", F.struct("record_id", "fields")),
                         ignorenulls=True).alias("metadata")))
-    return response.join(rest, "capture_id", "left")
+    return response.join(rest, "capture_id", "left").select(
+        "capture_id", "uri", F.struct("type", "payload_bytes", "payload_digest", "refers_to", "payload")
+        .alias("response"), "request", "metadata")
