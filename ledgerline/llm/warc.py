@@ -7,6 +7,7 @@ WARC-Concurrent-To, by which reading joins them into one nested row.
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 from collections.abc import Iterator
 
@@ -40,7 +41,7 @@ def _record(headers: list[tuple[str, Column]], block: Column) -> Column:
 
 
 def write_archives(pages: DataFrame, folder: str) -> None:
-    """Write pages (page_id, url, html) to WARC files in ``folder``, which must not exist.
+    """Write pages (page_id, url, html) to gzipped WARC files in ``folder``, which must not exist.
 
     Of equal payloads of at least REVISIT_BYTES bytes only the one with the largest page_id is
     stored; the others become revisits of it.  A null html is an empty payload.  Rows that are
@@ -92,7 +93,8 @@ def write_archives(pages: DataFrame, folder: str) -> None:
         F.concat(F.lit("page-id: "), F.coalesce(F.col("page_id").cast("string"), F.lit("")), F.lit(_LINE)))
     average = keyed.agg(F.avg(size)).first()[0] or 0
     (joined.select(F.explode(F.array(request, response, metadata)).alias("value"))
-     .write.option("lineSep", _END).option("maxRecordsPerFile", int(3 * ARCHIVE_BYTES / (average + 1500)) + 1)
+     .write.option("lineSep", _END).option("compression", "gzip")
+     .option("maxRecordsPerFile", int(3 * ARCHIVE_BYTES / (average + 1500)) + 1)
      .text(folder))
 
 
@@ -129,15 +131,18 @@ def parse_archive(content: bytes) -> Iterator[tuple]:
 
 
 def read_records(spark: SparkSession, folder: str) -> DataFrame:
-    """All records of the uncompressed archives in ``folder``; a task holds one archive at a time."""
+    """All records of the archives in ``folder``, gzipped or not; a task holds one at a time."""
     kinds = [pa.string(), pa.string(), pa.list_(pa.string()), pa.string(), pa.string(), pa.int64(),
              pa.string(), pa.binary(), pa.map_(pa.string(), pa.string())]
     names = [f.split()[0] for f in RECORD_SCHEMA.split(", ")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for content in batch.column("content"):
-                records = list(parse_archive(content.as_py()))
+            for stored in batch.column("content"):
+                content = stored.as_py()
+                if content.startswith(b"\x1f\x8b"):
+                    content = gzip.decompress(content)
+                records = list(parse_archive(content))
                 for start in range(0, len(records), 500):
                     columns = zip(*records[start:start + 500], strict=True)
                     yield pa.RecordBatch.from_arrays(

@@ -36,3 +36,13 @@ def test_records_that_the_response_names_belong_to_it(spark):
     got = {c["capture_id"]: c for c in warc.assemble_captures(spark.createDataFrame(rows, warc.RECORD_SCHEMA)).collect()}
     assert got["r1"]["request"]["record_id"] == "q1" and got["r1"]["metadata"]["fields"] == {"a": "b"}
     assert got["r2"]["request"] is None and got["r2"]["metadata"] is None
+
+
+def test_plain_archives_are_read_too(spark):
+    folder = scratch_path(spark, uuid.uuid4().hex)
+    warc.write_archives(spark.createDataFrame(PAGES, "page_id long, url string, html string"), folder)
+    plain = scratch_path(spark, uuid.uuid4().hex)
+    spark.read.text(folder, lineSep="\r\n\r\n").coalesce(1).write.text(plain, lineSep="\r\n\r\n")
+    kinds = ["record_id", "type", "payload_digest"]
+    assert (sorted(map(str, warc.read_records(spark, plain).select(kinds).collect()))
+            == sorted(map(str, warc.read_records(spark, folder).select(kinds).collect())))
