@@ -28,12 +28,23 @@ class Rule:
     version: int = 1
 
 
+# What may stand between the lines of a key: breaks, also as escapes, and marks of quoted text.
+_BREAKS = r"""(?:[\s"'+,>#]|\\[rn])++"""
+# A key up to its END line.  Without one, up to the last base64 line: long runs and the shorter
+# one after them, however broken, then lines of nothing but base64.
+_PRIVATE_KEY = (
+    r"-----BEGIN [A-Z ]*PRIVATE KEY-----"
+    r"(?:(?:[^-]++|-(?!----))*+-----END [A-Z ]*PRIVATE KEY-----"
+    rf"|(?:{_BREAKS}(?:Proc-Type|DEK-Info):\s*[\w,-]++)*+"
+    rf"(?:(?:{_BREAKS}[A-Za-z0-9+/=]{{32,}}+)++(?:{_BREAKS}[A-Za-z0-9+/=]++)?+)?+"
+    r"""(?:(?:\r?\n|\\n)[A-Za-z0-9+/=]++(?![^\s\\"']|[^\S\r\n]))*+)""")
+
 RULES = (
     Rule("assign", r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?"""
                    r"([A-Za-z0-9+/_.=-]+)", group=2, least=12),
     Rule("access", r"AKIA[A-Z0-9]+", least=18),
     Rule("hex", r"[0-9a-f]+", least=16),
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    Rule("private_key", _PRIVATE_KEY, version=2),
     Rule("web_token", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}"),
 )
 LEDGER_SCHEMA = ("content string, kind string, rule_version int, "
@@ -153,7 +164,8 @@ def redact(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     dirty = (ledger.where(F.size("spans") > 0).select("content").distinct()
              .withColumn("found", F.lit(True)))
     text = docs["text"]
-    for rule in rules:
+    # Private keys first: a match of another rule inside one would break up its lines.
+    for rule in sorted(rules, key=lambda r: r.kind != "private_key"):
         text = _redacted(text, rule)
     text = F.when(dirty["found"], text).otherwise(docs["text"])
     changed = {"text": text}
