@@ -116,17 +116,8 @@ def similar(lefts: Sequence[bytes], rights: Sequence[bytes], min_percent: int) -
     return out
 
 
-def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
-                          min_percent: int = MIN_PERCENT) -> DataFrame:
-    """Group the documents (doc_id, text) whose shingle sets are similar enough.
-
-    Returns per row doc_id, text_key (of the text), n_shingles, component_id (smallest
-    doc_id reachable over links) and kept (is it that document).  Letters A-Z count as
-    a-z.  Texts that are null or have no words are linked with nothing.  A null doc_id
-    never names a component unless all its members have none; repeated rows and repeated
-    ids are judged by each row's own text.  Candidate texts are those that chains of
-    shared bands connect; every link is confirmed on full sets.
-    """
+def _grouped(docs: DataFrame, shingle_words: int, min_percent: int) -> DataFrame:
+    """Per row doc_id, node (stands for its text), n_shingles and root (node naming its group)."""
     keyed = docs.select("doc_id", "text", _text_key(F.col("text")).alias("node"))
     kind = docs.schema["doc_id"].dataType.simpleString()
     signed = materialize(keyed.mapInArrow(
@@ -143,8 +134,22 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
         "node binary, family binary, item binary").withColumn("weight", F.lit(1).cast("long"))
     groups = linked_items(members, lambda a, b: similar(a, b, min_percent)).select("node", "root")
 
-    placed = signed.select("doc_id", "node", "n_shingles").join(groups, "node", "left").withColumn(
+    return signed.select("doc_id", "node", "n_shingles").join(groups, "node", "left").withColumn(
         "root", F.coalesce("root", "node"))
+
+
+def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
+                          min_percent: int = MIN_PERCENT) -> DataFrame:
+    """Group the documents (doc_id, text) whose shingle sets are similar enough.
+
+    Returns per row doc_id, text_key (of the text), n_shingles, component_id (smallest
+    doc_id reachable over links) and kept (is it that document).  Letters A-Z count as
+    a-z.  Texts that are null or have no words are linked with nothing.  A null doc_id
+    never names a component unless all its members have none; repeated rows and repeated
+    ids are judged by each row's own text.  Candidate texts are those that chains of
+    shared bands connect; every link is confirmed on full sets.
+    """
+    placed = _grouped(docs, shingle_words, min_percent)
     names = placed.where("n_shingles > 0").groupBy("root").agg(F.min("doc_id").alias("lowest"))
     component = F.when(F.col("n_shingles") > 0, F.col("lowest")).otherwise(F.col("doc_id"))
     return (placed.join(names, "root", "left")
@@ -155,8 +160,17 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
                          min_percent: int = MIN_PERCENT) -> DataFrame:
-    """The documents that stand for their group, with all their columns."""
-    kept = (near_duplicate_groups(docs, shingle_words, min_percent).where("kept")
-            .select("doc_id", "text_key").distinct())
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["doc_id"])
-                     & (_text_key(docs["text"]) == kept["text_key"]), "left_semi")
+    """One document of each group, that of the smallest doc_id, with all its columns.
+
+    Rows that repeat both doc_id and text are one document, also where the text has no words.
+    """
+    placed = _grouped(docs, shingle_words, min_percent)
+    first = placed.where("n_shingles > 0").groupBy("root").agg(
+        F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "node")).alias("first"))
+    kept = first.select("first.doc_id", "first.node").unionByName(
+        placed.where("n_shingles = 0").select("doc_id", "node"))
+    # Compared as structs, in which nulls are equal.
+    rows = docs.select(F.struct("*").alias("doc"),
+                       F.struct("doc_id", _text_key(F.col("text")).alias("node")).alias("row"))
+    return (rows.join(kept.select(F.struct("doc_id", "node").alias("row")), "row", "left_semi")
+            .dropDuplicates(["row"]).select("doc.*"))

@@ -63,6 +63,16 @@ def test_one_document_of_each_group_stays(make_docs):
         (2, "a b c d e f"), (None, "other words"), (5, None), (6, "a b c d e f!")}
 
 
+def test_repeated_rows_and_ids_leave_one_document_of_a_group(make_docs):
+    words = [f"w{i}" for i in range(60)]
+    text, near, apart = " ".join(words), " ".join(words[1:]), " ".join(reversed(words))
+    docs = make_docs([(1, text), (1, text), (1, near), (2, text), (1, apart), (1, apart), (3, apart),
+                      (None, "no id here"), (None, "no id here"), (None, "No id here"), (4, ""), (4, ""), (5, "")])
+    kept = sorted((r["doc_id"] or 0, r["text"]) for r in dedup.drop_near_duplicates(docs).collect())
+    assert [i for i, _ in kept] == [0, 1, 1, 4, 5]
+    assert kept[0][1].lower() == "no id here" and {t for i, t in kept if i == 1} in ({text, apart}, {near, apart})
+
+
 def test_signature_estimates_similarity_with_low_error():
     rng = np.random.default_rng(1)
     errors = []
