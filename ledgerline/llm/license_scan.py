@@ -4,6 +4,7 @@ Templates are fingerprinted by winnowing: of every few consecutive word n-grams
 with the smallest hash is kept, so a shared run of words long enough always shares a
 fingerprint.  Fingerprints of a document that the inverted index of the templates knows
 say where which template may lie; a banded alignment there measures how much of it does.
+Words that name a licence or its variant must agree, however much of the rest is found.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from ledgerline.llm.batches import parts, text_bytes
-from ledgerline.llm.license_texts import TEMPLATES
+from ledgerline.llm.license_texts import NAMES, TEMPLATES, VARIANTS
 from ledgerline.llm.words import window_hashes, word_hashes
 
 GRAM_WORDS = 3
@@ -67,12 +68,23 @@ def align(template: np.ndarray, words: np.ndarray, offset: int, band: int) -> tu
     return best
 
 
+_NAMES = word_hashes(NAMES.encode())
+_VARIANTS = np.concatenate([window_hashes(word_hashes(v.encode()), 2) for v in VARIANTS])
+
+
+def variants(words: np.ndarray) -> set[int]:
+    """Which of the pairs that tell licences apart are in ``words``."""
+    return set(np.intersect1d(window_hashes(words, 2), _VARIANTS).tolist())
+
+
 class LicenseIndex:
     """Inverted index of the templates' fingerprints."""
 
     def __init__(self, templates: Sequence[tuple[str, str]] = TEMPLATES):
         self.names = [name for name, _ in templates]
         self.words = [word_hashes(normalised(text.encode())) for _, text in templates]
+        self.named = [np.intersect1d(words, _NAMES) for words in self.words]
+        self.variants = [variants(words) for words in self.words]
         entries = sorted((int(h), t, int(at)) for t, words in enumerate(self.words)
                          for at, h in zip(*fingerprints(words), strict=True))
         self.hashes = np.array([e[0] for e in entries], dtype=np.uint64)
@@ -96,9 +108,15 @@ class LicenseIndex:
             for offset in sorted(offsets):
                 if done is not None and offset <= done + band:
                     continue   # the band around the last alignment holds this one
+                near = words[max(0, offset - band):offset + len(wanted) + band]
+                if not np.isin(self.named[template], near).all():
+                    continue
                 done = offset
                 matched, begin, end = align(wanted, words, offset, band)
-                if matched >= min_coverage * len(wanted):
+                span = words[begin:end + 1]
+                if (matched >= min_coverage * len(wanted)
+                        and np.isin(self.named[template], span).all()
+                        and variants(span) == self.variants[template]):
                     found.append((template, matched, begin, end))
         kept: list[tuple] = []   # of findings inside each other, the one that matches most
         for item in sorted(found, key=lambda f: (-f[1], -f[1] / len(self.words[f[0]]), f[2], f[0])):
