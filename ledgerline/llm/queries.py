@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.materialize import materialize
 from ledgerline.llm import (byte_bpe, embedding_dedup, language_id, license_scan, minhash_dedup,
-                            quality_rules, secret_scan, source_mixing, substring_dedup, warc)
+                            quality_rules, secret_scan, segment_tree_bpe, source_mixing,
+                            substring_dedup, warc)
 from ledgerline.session import fresh_scratch_path
 
 
@@ -73,6 +74,15 @@ def tokens(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
+def merged_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document encoded by segment trees over merge ranks and decoded again, as digests."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    encoded = segment_tree_bpe.encode_texts(docs).drop("text")
+    return segment_tree_bpe.decode_tokens(encoded).select(
+        "doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
 def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of embeddings of one label with a cosine of at least 0.98."""
     return embedding_dedup.near_duplicate_vectors(_table(spark, folder, "embeddings"))
