@@ -4,7 +4,7 @@ import math
 
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from helpers import data_dir
 from ledgerline.functions.columns import cast_date, month_start
 from ledgerline.plans import analytics
 from ledgerline.plans.asof import current_table

@@ -2,7 +2,7 @@
 
 from decimal import Decimal
 
-from conftest import data_dir
+from helpers import data_dir
 from ledgerline.plans import hierarchy
 from ledgerline.plans.asof import current_table
 

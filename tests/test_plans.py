@@ -5,7 +5,7 @@ import re
 
 import pytest
 
-from conftest import data_dir
+from helpers import data_dir
 from ledgerline.plans import analytics, daily, history, hierarchy, loads, quality
 
 AS_OF_JOBS = {
