@@ -30,21 +30,23 @@ class Rule:
 
 # What may stand between the lines of a key: breaks, also as escapes, and marks of quoted text.
 _BREAKS = r"""(?:[\s"'+,>#]|\\[rn])++"""
-# A key up to its END line.  Without one, up to the last base64 line: long runs and the shorter
-# one after them, however broken, then lines of nothing but base64.
+# A key's own lines: headers, then long runs of base64, however broken, with shorter ones among
+# them.  Its END line counts only right after them, so text that just names both markers stays.
+# Without an END line a key goes on through lines of nothing but base64.
 _PRIVATE_KEY = (
     r"-----BEGIN [A-Z ]*PRIVATE KEY-----"
-    r"(?:(?:[^-]++|-(?!----))*+-----END [A-Z ]*PRIVATE KEY-----"
-    rf"|(?:{_BREAKS}(?:Proc-Type|DEK-Info):\s*[\w,-]++)*+"
-    rf"(?:(?:{_BREAKS}[A-Za-z0-9+/=]{{32,}}+)++(?:{_BREAKS}[A-Za-z0-9+/=]++)?+)?+"
-    r"""(?:(?:\r?\n|\\n)[A-Za-z0-9+/=]++(?![^\s\\"']|[^\S\r\n]))*+)""")
+    rf"(?:{_BREAKS}(?:Proc-Type|DEK-Info):\s*[\w,-]++)*+"
+    rf"(?:(?:{_BREAKS}[A-Za-z0-9+/=]{{32,}}+)++(?:{_BREAKS}[A-Za-z0-9+/=]++)?+"
+    rf"(?:(?:{_BREAKS}[A-Za-z0-9+/=]++)*+(?={_BREAKS}-----END ))?+)?+"
+    r"""(?:(?:\r?\n|\\n)[A-Za-z0-9+/=]++(?![^\s\\"']|[^\S\r\n]))*+"""
+    rf"(?:{_BREAKS}-----END [A-Z ]*PRIVATE KEY-----)?+")
 
 RULES = (
     Rule("assign", r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?"""
                    r"([A-Za-z0-9+/_.=-]+)", group=2, least=12),
     Rule("access", r"AKIA[A-Z0-9]+", least=18),
     Rule("hex", r"[0-9a-f]+", least=16),
-    Rule("private_key", _PRIVATE_KEY, version=2),
+    Rule("private_key", _PRIVATE_KEY, version=3),
     Rule("web_token", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}"),
 )
 LEDGER_SCHEMA = ("content string, kind string, rule_version int, "
