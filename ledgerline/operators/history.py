@@ -106,24 +106,36 @@ def _pick_latest(df: DataFrame, group: Sequence[str], ts_col: str) -> DataFrame:
             .select(*group, *[F.col("_img")[c].alias(c) for c in [ts_col] + rest]))
 
 
+def images_by_batch(images: DataFrame, key: str, calendar: DataFrame,
+                    until: dt.date) -> DataFrame:
+    """Per key and batch that sees a new image of it, the image current in that batch."""
+    return _pick_latest(batch_of_images(images, calendar, until),
+                        [key, "etl_batch_no", "etl_batch_date"], "update_timestamp")
+
+
 def history_over_batches(images: DataFrame, key: str, tracked: str, calendar: DataFrame,
-                         until: dt.date, eligible: DataFrame | None = None) -> DataFrame:
+                         until: dt.date, loads: DataFrame | None = None) -> DataFrame:
     """The history table after every calendar batch up to ``until``, in one pass.
 
     ``images``: the change record (key, tracked, update_timestamp and any other
-    columns, which break ties).  ``eligible`` optionally restricts keys: a frame
-    of (key, etl_batch_no) pairs, the key loading only if its first batch is
-    listed.  The batch load time is the batch day at midnight.
+    columns, which break ties).  ``loads`` optionally gives (key, load_batch), the batch
+    that loads each key; keys it lacks have no history.  Otherwise the first batch that sees
+    a key loads it.  The batch load time is the batch day at midnight.
     """
-    per_batch = _pick_latest(batch_of_images(images, calendar, until),
-                             [key, "etl_batch_no", "etl_batch_date"], "update_timestamp")
+    per_batch = images_by_batch(images, key, calendar, until)
     w = Window.partitionBy(key).orderBy("etl_batch_no")
+    if loads is not None:
+        # What was current when the key loaded counts as seen by that batch; older images don't.
+        number = F.greatest("etl_batch_no", "load_batch")
+        days = calendar.select(F.col("etl_batch_no").alias("_no"), F.col("etl_batch_date").alias("_date"))
+        per_batch = (per_batch.join(loads, key)
+                     .withColumn("_next", F.lead("etl_batch_no").over(w))
+                     .where(F.col("_next").isNull() | (F.col("_next") > F.col("load_batch")))
+                     .withColumn("_no", number).drop("etl_batch_no", "etl_batch_date")
+                     .join(F.broadcast(days), "_no")
+                     .withColumnsRenamed({"_no": "etl_batch_no", "_date": "etl_batch_date"}))
     scanned = (per_batch.withColumn("_first_v", F.first(tracked).over(w))
                .withColumn("_n", F.row_number().over(w)))
-    if eligible is not None:
-        firsts = scanned.where(F.col("_n") == 1).select(key, "etl_batch_no")
-        ok = firsts.join(eligible, [key, "etl_batch_no"], "left_semi").select(key)
-        scanned = scanned.join(ok, key, "left_semi")
     # An active NULL never closes, and a NULL current value closes nothing: only
     # non-NULL values after a non-NULL first value can start a version.
     kept = scanned.where((F.col("_n") == 1)

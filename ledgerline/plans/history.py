@@ -10,11 +10,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.operators.history import (backfill_by_day, batch_of_images,
-                                          history_over_batches)
+                                          history_over_batches, images_by_batch)
 from ledgerline.sources.tables import read_calendar, read_source
 
 DEFAULT_DAY = dt.date(2024, 11, 15)
@@ -30,32 +30,23 @@ def customer_history(spark: SparkSession, source_dir: str, day: dt.date = DEFAUL
 def product_history(spark: SparkSession, source_dir: str, day: dt.date = DEFAULT_DAY) -> DataFrame:
     """List-price versions per loaded product after every batch up to ``day``.
 
-    A product loads only if, in the batch that first sees it, its product line
-    exactly matches a line present by then.
+    A product loads in the first batch in which its current product line exactly matches a
+    line present by then, and stays loaded whatever its line becomes.  Its history starts there.
     """
     calendar = read_calendar(spark, source_dir)
     products = read_source(spark, source_dir, "products")
     lines = read_source(spark, source_dir, "productlines")
     line_first = (batch_of_images(lines, calendar, day)
                   .groupBy("productline").agg(F.min("etl_batch_no").alias("_line_batch")))
-    first_images = _first_batch_images(products, calendar, day)
-    eligible = (first_images.join(line_first, "productline")
-                .where(F.col("_line_batch") <= F.col("etl_batch_no"))
-                .select("productcode", "etl_batch_no"))
-    return history_over_batches(products, "productcode", "msrp", calendar, day,
-                                eligible=eligible)
-
-
-def _first_batch_images(products: DataFrame, calendar: DataFrame, day: dt.date) -> DataFrame:
-    """Per product, its latest image as of the first batch that sees it."""
-    tagged = batch_of_images(products, calendar, day)
-    first = tagged.groupBy("productcode").agg(F.min("etl_batch_no").alias("etl_batch_no"))
-    rest = [c for c in tagged.columns if c not in ("productcode", "etl_batch_no",
-                                                    "etl_batch_date", "update_timestamp")]
-    return (tagged.join(first, ["productcode", "etl_batch_no"])
-            .groupBy("productcode", "etl_batch_no")
-            .agg(F.max(F.struct("update_timestamp", *rest)).alias("_img"))
-            .select("productcode", "etl_batch_no", F.col("_img.productline").alias("productline")))
+    # The image a batch sees stays current until the batch that sees the next one.
+    seen = images_by_batch(products, "productcode", calendar, day).select(
+        "productcode", "productline", "etl_batch_no", F.lead("etl_batch_no").over(
+            Window.partitionBy("productcode").orderBy("etl_batch_no")).alias("_until"))
+    loads = (seen.join(line_first, "productline")
+             .withColumn("_load", F.greatest("etl_batch_no", "_line_batch"))
+             .where(F.col("_until").isNull() | (F.col("_load") < F.col("_until")))
+             .groupBy("productcode").agg(F.min("_load").alias("load_batch")))
+    return history_over_batches(products, "productcode", "msrp", calendar, day, loads=loads)
 
 
 def backfill_customer_history(spark: SparkSession, source_dir: str,

@@ -4,6 +4,7 @@ from helpers import frame, money, ts
 from ledgerline.functions.latest import current_as_of
 from ledgerline.operators.history import history_over_batches, history_schema, history_step
 from ledgerline.operators.upsert import empty_frame
+from ledgerline.plans.history import product_history
 from ledgerline.schemas import MONEY
 
 
@@ -65,3 +66,25 @@ def test_each_key_has_one_active_version(spark):
     active = out.where("dw_active_record_ind = 1").groupBy("customernumber").count().collect()
     assert sorted(r["customernumber"] for r in active) == [1, 2, 3, 4]
     assert all(r["count"] == 1 for r in active)
+
+
+def test_product_loads_once_its_line_has_arrived(spark, tmp_path):
+    """Made-up rows: a line that arrives late, a product that changes to a known line, and one
+    whose line never comes."""
+    rows = {"products": [dict(productcode="A", productline="Late", msrp=money(5), update_timestamp=ts(1)),
+                         dict(productcode="B", productline="None", msrp=money(1), update_timestamp=ts(1)),
+                         dict(productcode="B", productline="Cars", msrp=money(2), update_timestamp=ts(3)),
+                         dict(productcode="C", productline="None", msrp=money(3), update_timestamp=ts(1)),
+                         dict(productcode="D", productline="Cars", msrp=money(4), update_timestamp=ts(1)),
+                         dict(productcode="D", productline="None", msrp=money(6), update_timestamp=ts(2))],
+            "productlines": [dict(productline="Cars", update_timestamp=ts(1)),
+                             dict(productline="Late", update_timestamp=ts(2))]}
+    for table, made in rows.items():
+        frame(spark, table, made).write.parquet(f"{tmp_path}/src_{table}.parquet")
+    spark.createDataFrame([(n, ts(n).date(), "s") for n in (1, 2, 3)],
+                          "etl_batch_no int, etl_batch_date date, source_snapshot string"
+                          ).write.parquet(f"{tmp_path}/batch_calendar.parquet")
+    found = [(r["productcode"], r["msrp"], r["create_etl_batch_no"], r["update_etl_batch_no"])
+             for r in product_history(spark, str(tmp_path)).orderBy("productcode", "effective_from_date").collect()]
+    assert found == [("A", money(5), 2, None), ("B", money(2), 3, None),
+                     ("D", money(4), 1, 2), ("D", money(6), 2, None)]
