@@ -76,24 +76,30 @@ def history_step(history: DataFrame, current: DataFrame, key: str, tracked: str,
         opened.select(*[F.col(c).cast(history.schema[c].dataType) for c in history.columns]))
 
 
+def batch_days(calendar: DataFrame, until: dt.date) -> DataFrame:
+    """(_day, etl_batch_no, etl_batch_date): for every day from the first batch to the last one
+    up to ``until``, the first batch on or after it."""
+    cal = calendar.where(F.col("etl_batch_date") <= F.lit(until)).select(
+        "etl_batch_no", "etl_batch_date")
+    w = Window.orderBy("etl_batch_date")
+    return (cal.withColumn("_prev", F.lag("etl_batch_date").over(w))
+            .withColumn("_day", F.explode(F.sequence(
+                F.coalesce(F.date_add("_prev", 1), F.col("etl_batch_date")),
+                F.col("etl_batch_date"))))
+            .select("_day", "etl_batch_no", "etl_batch_date"))
+
+
 def batch_of_images(images: DataFrame, calendar: DataFrame, until: dt.date,
                     ts_col: str = "update_timestamp") -> DataFrame:
     """Add ``etl_batch_no``/``etl_batch_date``: the first batch of the calendar (up to
     ``until``) whose day is on or after the image's day.  Images after the last such
     batch are dropped.  The calendar has one row per business day, so the day
     table it expands to is small and joins by broadcast on an equality."""
-    cal = calendar.where(F.col("etl_batch_date") <= F.lit(until)).select(
-        "etl_batch_no", "etl_batch_date")
-    first_day = cal.agg(F.min("etl_batch_date").alias("d")).first()["d"]
+    days = batch_days(calendar, until)
+    first_day = days.agg(F.min("_day").alias("d")).first()["d"]
     if first_day is None:
         return images.limit(0).withColumn("etl_batch_no", F.lit(None).cast("int")) \
             .withColumn("etl_batch_date", F.lit(None).cast("date"))
-    w = Window.orderBy("etl_batch_date")
-    days = (cal.withColumn("_prev", F.lag("etl_batch_date").over(w))
-            .withColumn("_day", F.explode(F.sequence(
-                F.coalesce(F.date_add("_prev", 1), F.col("etl_batch_date")),
-                F.col("etl_batch_date"))))
-            .select("_day", "etl_batch_no", "etl_batch_date"))
     img_day = F.greatest(cast_date(ts_col), F.lit(first_day))
     return (images.withColumn("_day", img_day)
             .join(F.broadcast(days), "_day").drop("_day"))
@@ -106,11 +112,12 @@ def _pick_latest(df: DataFrame, group: Sequence[str], ts_col: str) -> DataFrame:
             .select(*group, *[F.col("_img")[c].alias(c) for c in [ts_col] + rest]))
 
 
-def images_by_batch(images: DataFrame, key: str, calendar: DataFrame,
+def images_by_batch(images: DataFrame, key: str | Sequence[str], calendar: DataFrame,
                     until: dt.date) -> DataFrame:
     """Per key and batch that sees a new image of it, the image current in that batch."""
+    keys = [key] if isinstance(key, str) else list(key)
     return _pick_latest(batch_of_images(images, calendar, until),
-                        [key, "etl_batch_no", "etl_batch_date"], "update_timestamp")
+                        [*keys, "etl_batch_no", "etl_batch_date"], "update_timestamp")
 
 
 def history_over_batches(images: DataFrame, key: str, tracked: str, calendar: DataFrame,

@@ -33,6 +33,7 @@ class SalesStar:
     products:  product_key, buyprice, msrp
     payments:  customer_key, paymentdate, amount
     customers: customer_key, created
+    first_orders: customer_key, summary_date of first orders, where they are known already
     ``customer_out`` / ``product_out`` name the key columns of the output.
     """
 
@@ -43,6 +44,7 @@ class SalesStar:
     customers: DataFrame
     customer_out: str = "dw_customer_id"
     product_out: str = "dw_product_id"
+    first_orders: DataFrame | None = None
 
 
 def star_from_asof(wh) -> SalesStar:
@@ -176,8 +178,11 @@ def customer_new(star: SalesStar, day: dt.date) -> DataFrame:
 
 def customer_first_order(star: SalesStar, day: dt.date) -> DataFrame:
     # All orders ever: filtering by the day first would mark returning customers as new.
-    return (star.orders.groupBy("customer_key")
-            .agg(F.min(cast_date("orderdate")).alias("summary_date"))
+    firsts = star.first_orders
+    if firsts is None:
+        firsts = star.orders.groupBy("customer_key").agg(
+            F.min(cast_date("orderdate")).alias("summary_date"))
+    return (firsts
             .where(F.col("summary_date") >= F.lit(day))
             .select("summary_date", "customer_key", one().alias("new_customer_paid_apd"))
             .withColumnRenamed("customer_key", star.customer_out))
@@ -333,7 +338,8 @@ def product_cancelled(star: SalesStar, day: dt.date) -> DataFrame:
 
 
 def daily_product_summary(star: SalesStar, day: dt.date, batch_no: int,
-                          load_time: dt.datetime) -> DataFrame:
+                          load_time: dt.datetime, stamp_day: dt.date | None = None
+                          ) -> DataFrame:
     """Ordered and cancelled product measures folded with MAX over zero padding.
 
     A pair present in one branch keeps that branch's values; a pair in both
@@ -350,7 +356,7 @@ def daily_product_summary(star: SalesStar, day: dt.date, batch_no: int,
     return (stacked.groupBy("summary_date", key)
             .agg(*[F.max(m).cast(PRODUCT_MEASURE_TYPES[m]).alias(m) for m in PRODUCT_MEASURES])
             .select("summary_date", key, *PRODUCT_MEASURES,
-                    *batch_stamps(batch_no, day, load_time)))
+                    *batch_stamps(batch_no, stamp_day or day, load_time)))
 
 
 def _flag(sum_col: str) -> Column:

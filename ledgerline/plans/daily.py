@@ -19,6 +19,7 @@ from ledgerline.functions.materialize import materialize
 from ledgerline.operators import summaries as S
 from ledgerline.plans.asof import warehouse_as_of
 from ledgerline.schemas import SPECS
+from ledgerline.session import fresh_scratch_path
 from ledgerline.sources.tables import batch_number_of, read_source
 
 DEFAULT_DAY = dt.date(2024, 11, 15)
@@ -51,6 +52,13 @@ def _recent_star(spark: SparkSession, source_dir: str, day: dt.date, since: dt.d
     return star
 
 
+def summary_star(spark: SparkSession, source_dir: str, day: dt.date, since: dt.date) -> S.SalesStar:
+    """The star as of ``day`` for both kinds of summary from ``since`` on; lines computed once."""
+    star = _recent_star(spark, source_dir, day, since, all_orders=True)
+    star.lines = materialize(star.lines)
+    return star
+
+
 def _product_summary(spark: SparkSession, source_dir: str, day: dt.date, since: dt.date,
                      batch_no: int, load_time: dt.datetime) -> DataFrame:
     star = _recent_star(spark, source_dir, day, since)
@@ -158,3 +166,29 @@ def order_totals(spark: SparkSession, source_dir: str) -> DataFrame:
                     F.coalesce("line_count", F.lit(0)).cast("bigint").alias("line_count"),
                     F.coalesce("total_quantity", F.lit(0)).cast("bigint").alias("total_quantity"),
                     F.coalesce("order_amount", F.lit(0)).cast(SUM_MONEY).alias("order_amount")))
+
+
+def append_daily_summaries(spark: SparkSession, source_dir: str, root: str, day: dt.date,
+                           read_day: dt.date, load_time: dt.datetime,
+                           kinds: tuple[str, ...] = ("customer", "product")) -> None:
+    """Add the daily summaries of batch day ``day`` to the tables below ``root``.
+
+    For tables that keep every load: nothing stored is replaced, so a day that is loaded twice
+    is there twice.  The source is read as of ``read_day``.
+    """
+    number = batch_number_of(spark, source_dir, day)
+    star = summary_star(spark, source_dir, read_day, day)
+    for kind in kinds:
+        rows = {"customer": S.daily_customer_summary, "product": S.daily_product_summary}[kind](
+            star, day, number, load_time)
+        rows.write.mode("append").parquet(f"{root}/daily_{kind}_summary")
+
+
+def daily_summary_append_mode(spark: SparkSession, source_dir: str, day: dt.date = dt.date(2024, 10, 1),
+                              read_day: dt.date = DEFAULT_DAY) -> DataFrame:
+    """The daily customer summary table after its batch was appended twice."""
+    root = fresh_scratch_path(spark, "appended")
+    for later in (0, 1):
+        append_daily_summaries(spark, source_dir, root, day, read_day,
+                               midnight(read_day + dt.timedelta(days=later)), ("customer",))
+    return spark.read.parquet(f"{root}/daily_customer_summary")

@@ -124,6 +124,16 @@ class WarehouseStore:
             if not self._fs.rename(self._Path(f"{fresh}/{name}"), leaf):
                 raise OSError(f"could not move {fresh}/{name} into {base}")
         self._fs.delete(self._Path(fresh), True)   # this run's own staging folder
+        self._mark(table, touched, version)
+
+    def write_empty(self, table: str, version: str) -> None:
+        """Replace a table by an empty one as ``version``."""
+        if not self.written(table, version):
+            self._mark(table, self.parts(table), version)
+
+    def _mark(self, table: str, touched: list[int], version: str) -> None:
+        """Note that the version is written; touched partitions it left out are empty."""
+        base = self.table_path(table)
         for p in touched:
             leaf = self._Path(f"{base}/part={p}/version={version}")
             if not self._fs.exists(leaf):
