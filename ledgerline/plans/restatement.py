@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -36,11 +37,18 @@ YEAR_END = dt.date(2024, 12, 31)
 RESTATE_DAY = dt.date(2024, 10, 15)
 
 
-class _Versions:
-    """The source tables' images as versions by the day of the batch that sees them."""
+class Versions:
+    """The source tables' images as versions by the day of the batch that sees them.
 
-    def __init__(self, spark: SparkSession, source_dir: str, until: dt.date):
+    ``prepare`` changes the images of a table before they become versions.  Days after
+    ``until`` are left out unless ``later_days``; the last batch then speaks for them.
+    """
+
+    def __init__(self, spark: SparkSession, source_dir: str, until: dt.date,
+                 prepare: Callable[[DataFrame], DataFrame] = lambda images: images,
+                 later_days: bool = False):
         self.spark, self.source_dir, self.until = spark, source_dir, until
+        self.prepare, self.later_days = prepare, later_days
         days = [r["etl_batch_date"] for r in read_calendar(spark, source_dir)
                 .where(F.col("etl_batch_date") <= F.lit(until)).collect()]
         # The last days belong to the warehouse as of ``until``, batch or not.
@@ -55,22 +63,30 @@ class _Versions:
         """Versions with ``since`` and ``until`` (exclusive, null if current)."""
         key = SPECS[table].key
         following = F.lead("etl_batch_date").over(Window.partitionBy(*key).orderBy("etl_batch_date"))
-        return images_by_batch(read_source(self.spark, self.source_dir, table), key, self.calendar,
-                               self.until).select(*key, *columns, F.col("etl_batch_date").alias("since"),
-                                                  following.alias("until"))
+        images = self.prepare(read_source(self.spark, self.source_dir, table))
+        return images_by_batch(images, key, self.calendar, self.until).select(
+            *key, *columns, F.col("etl_batch_date").alias("since"), following.alias("until"))
 
     def first_seen(self, table: str) -> DataFrame:
         (key,) = SPECS[table].key
         return self.of(table).groupBy(key).agg(F.min("since").alias("present"))
 
+    def seen(self, rows: DataFrame) -> DataFrame:
+        """Add ``seen_by``, the day of the batch that reports on ``day``."""
+        if not self.later_days:
+            return rows.join(self.days, "day")
+        return (rows.join(self.days, "day", "left")
+                .withColumn("seen_by", F.when(F.col("day") > F.lit(self.until), F.lit(self.until))
+                            .otherwise(F.col("seen_by"))).where("seen_by IS NOT NULL"))
+
     def on_its_day(self, rows: DataFrame, *days: Column) -> DataFrame:
         """Each row once for every distinct day in ``days`` whose batch sees this version."""
-        return (rows.withColumn("day", F.explode(F.array_compact(F.array_distinct(F.array(*days)))))
-                .join(self.days, "day").where(_valid()))
+        return self.seen(rows.withColumn("day", F.explode(F.array_compact(F.array_distinct(
+            F.array(*days)))))).where(_valid())
 
 
 def _valid() -> Column:
-    return (F.col("since") <= F.col("seen_by")) & (
+    return (F.greatest("since", "present") <= F.col("seen_by")) & (
         F.col("until").isNull() | (F.col("until") > F.col("seen_by")))
 
 
@@ -82,71 +98,85 @@ def _first_orders(orders: DataFrame, reported: DataFrame) -> DataFrame:
     """
     day = cast_date("orderdate")
     by_order = orders.groupBy("ordernumber").agg(
-        F.min("customernumber").alias("customernumber"), F.min("since").alias("since"),
+        F.min("customer_key").alias("customer_key"), F.min(F.greatest("since", "present")).alias("since"),
         F.min(day).alias("ordered"), ((F.min(day) == F.max(day)) & (F.count(day) == F.count(F.lit(1)))
-        & (F.min("customernumber") == F.max("customernumber"))).alias("settled"))
-    candidates = reported.where(F.col("day") == day).select("customernumber", "day", "seen_by").distinct()
+        & (F.min("customer_key") == F.max("customer_key"))).alias("settled"))
+    candidates = reported.where(F.col("day") == day).select("customer_key", "day", "seen_by").distinct()
     # Orders that never change their day: the earliest known so far decides.
-    known = by_order.where("settled").groupBy("customernumber", F.col("since").alias("seen_by")).agg(
+    known = by_order.where("settled").groupBy("customer_key", F.col("since").alias("seen_by")).agg(
         F.min("ordered").alias("ordered"))
-    so_far = Window.partitionBy("customernumber").orderBy("seen_by").rangeBetween(
+    so_far = Window.partitionBy("customer_key").orderBy("seen_by").rangeBetween(
         Window.unboundedPreceding, Window.currentRow)
     left = (candidates.unionByName(known, allowMissingColumns=True)
             .withColumn("earliest", F.min("ordered").over(so_far))
             .where(F.col("day").isNotNull() & (F.col("earliest").isNull() | (F.col("earliest") >= F.col("day")))))
     # The few orders that do are compared version by version.
-    moving = (orders.join(by_order.where("NOT settled").select("ordernumber"), "ordernumber", "left_semi")
-              .select(F.col("customernumber").alias("_customer"), day.alias("_ordered"), "since", "until"))
-    firsts = left.join(moving, (F.col("customernumber") == F.col("_customer")) & _valid()
+    moving = (orders.join(by_order.where("settled IS NOT TRUE").select("ordernumber"), "ordernumber",
+                          "left_semi")
+              .select(F.col("customer_key").alias("_customer"), day.alias("_ordered"), "since", "until",
+                      "present"))
+    firsts = left.join(moving, (F.col("customer_key") == F.col("_customer")) & _valid()
                        & (F.col("_ordered") < F.col("day")), "left_anti")
-    return firsts.select(F.col("customernumber").alias("customer_key"),
-                         F.col("day").alias("summary_date")).distinct()
+    return firsts.select("customer_key", F.col("day").alias("summary_date")).distinct()
 
 
-def star_as_reported(spark: SparkSession, source_dir: str, until: dt.date
-                     ) -> tuple[S.SalesStar, dt.date]:
-    """A star whose every day looks as the first batch on or after it (``until`` at the latest)
-    saw it, and the first day it covers."""
-    versions = _Versions(spark, source_dir, until)
-    customers = versions.first_seen("customers")
-    orders = materialize(versions.of("orders", "customernumber", "status", "orderdate", "shippeddate",
-                                     "cancelleddate"))
+def star_by_day(versions: Versions, orders: DataFrame, lines: DataFrame, products: DataFrame,
+                payments: DataFrame, customers: DataFrame) -> S.SalesStar:
+    """A star whose every day looks as the batch that reports on it saw it.
+
+    All but customers hold versions, which count from ``present`` on: orders and payments with
+    their customer_key, lines and products by their source keys.  customers: customer_key,
+    created, present.  Product keys of the star are (seen_by, productcode).
+    """
     dates = {"orderdate": F.lit(True), "cancelleddate": F.col("status") == "Cancelled",
              "shippeddate": F.col("status") == "Shipped"}
+    orders = materialize(orders)
     reported = materialize(
-        versions.on_its_day(orders, *[F.when(c, cast_date(d)) for d, c in dates.items()])
-        .join(customers, "customernumber").where("present <= seen_by"))
+        versions.on_its_day(orders, *[F.when(c, cast_date(d)) for d, c in dates.items()]))
     key = F.struct("day", "ordernumber")
-    lines = (versions.of("orderdetails", "quantityordered", "priceeach")
-             .join(reported.select("day", "ordernumber", "seen_by").distinct(), "ordernumber")
-             .where(_valid())
-             .select(key.alias("order_key"), F.struct("seen_by", "productcode").alias("product_key"),
-                     "quantityordered", "priceeach"))
-    lines = materialize(lines)
-    products = (versions.of("products", "productline", "buyprice", "msrp")
-                .join(versions.first_seen("productlines"), "productline"))
+    lines = materialize(
+        lines.join(reported.select("day", "ordernumber", "seen_by").distinct(), "ordernumber")
+        .where(_valid())
+        .select(key.alias("order_key"), F.struct("seen_by", "productcode").alias("product_key"),
+                "quantityordered", "priceeach"))
     wanted = lines.select("product_key.*").distinct()
-    payments = (versions.on_its_day(versions.of("payments", "customernumber", "paymentdate", "amount"),
-                                    cast_date("paymentdate"))
-                .join(customers, "customernumber").where("present <= seen_by"))
-    created = (earliest_per_key(as_of(read_source(spark, source_dir, "customers"), until),
-                                ["customernumber"])
-               .withColumn("day", cast_date("create_timestamp")).join(versions.days, "day")
-               .join(customers, "customernumber").where("present <= seen_by"))
+    created = versions.seen(customers.withColumn("day", cast_date("created"))).where("present <= seen_by")
     return S.SalesStar(
         orders=reported.select(
-            key.alias("order_key"), F.col("customernumber").alias("customer_key"),
-            F.col("customernumber").alias("customer_no"), "status",
+            key.alias("order_key"), "customer_key", F.col("customernumber").alias("customer_no"), "status",
             # The row speaks for one day only.
             *[F.when(cast_date(d) == F.col("day"), F.col(d)).alias(d) for d in dates]),
         lines=lines,
-        products=wanted.join(products, "productcode").where(_valid() & (F.col("present") <= F.col("seen_by")))
+        products=wanted.join(products, "productcode").where(_valid())
         .select(F.struct("seen_by", "productcode").alias("product_key"), "buyprice", "msrp"),
-        payments=payments.select(F.col("customernumber").alias("customer_key"), "paymentdate", "amount"),
-        customers=created.select(F.col("customernumber").alias("customer_key"),
-                                 F.col("create_timestamp").alias("created")),
+        payments=versions.on_its_day(payments, cast_date("paymentdate"))
+        .select("customer_key", "paymentdate", "amount"),
+        customers=created.select("customer_key", "created"),
         customer_out="customernumber", product_out="productcode",
-        first_orders=_first_orders(orders, reported)), versions.first
+        first_orders=_first_orders(orders, reported))
+
+
+ORDER_COLUMNS = ("customernumber", "status", "orderdate", "shippeddate", "cancelleddate")
+
+
+def star_as_reported(spark: SparkSession, source_dir: str, until: dt.date
+                     ) -> tuple[S.SalesStar, dt.date]:
+    """The star by day over natural keys (see :func:`star_by_day`), and its first day."""
+    versions = Versions(spark, source_dir, until)
+    customers = versions.first_seen("customers")
+    owner = F.col("customernumber").alias("customer_key")
+    created = earliest_per_key(as_of(read_source(spark, source_dir, "customers"), until),
+                               ["customernumber"])
+    return star_by_day(
+        versions,
+        orders=versions.of("orders", *ORDER_COLUMNS).join(customers, "customernumber").select("*", owner),
+        lines=versions.of("orderdetails", "quantityordered", "priceeach").withColumn("present", F.col("since")),
+        products=versions.of("products", "productline", "buyprice", "msrp")
+        .join(versions.first_seen("productlines"), "productline"),
+        payments=versions.of("payments", "customernumber", "paymentdate", "amount")
+        .join(customers, "customernumber").select("*", owner),
+        customers=created.join(customers, "customernumber").select(
+            owner, F.col("create_timestamp").alias("created"), "present")), versions.first
 
 
 @dataclass(frozen=True)
