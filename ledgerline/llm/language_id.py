@@ -126,19 +126,19 @@ def learn_languages(labelled: DataFrame, sample_per_language: int = SAMPLE_PER_L
                     max_contexts: int = MAX_CONTEXTS) -> ContextTrees | None:
     """Fit context trees on columns ``text`` and ``lang``; None if no row has both.
 
-    Each language is learned from about ``sample_per_language`` texts, picked by a hash
-    of the text.  That bounds the counts brought to the driver.
+    Each language is learned from about ``sample_per_language`` different texts, picked by a
+    hash of the text, however many copies some have.  That bounds the counts brought to the
+    driver.
     """
-    usable = labelled.where(F.col("text").isNotNull() & F.col("lang").isNotNull())
-    sizes = {r["lang"]: r["n"] for r in
-             usable.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).collect()}
+    usable = labelled.select("lang", "text").where(F.col("text").isNotNull() & F.col("lang").isNotNull())
+    sizes = {r["lang"]: r["n"] for r in usable.groupBy("lang").agg(
+        F.approx_count_distinct(F.xxhash64("text"), 0.02).alias("n")).collect()}
     if not sizes:
         return None
     share = F.lit(0.0)
     for lang, n in sizes.items():
         share = F.when(F.col("lang") == lang, min(1.0, sample_per_language / n)).otherwise(share)
-    picked = usable.select("lang", "text").where(
-        F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share * (1 << 20))
+    picked = usable.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share * (1 << 20)).distinct()
     counted = (picked.mapInArrow(_gram_counts, "lang string, gram long, n long")
                .groupBy("lang", "gram").agg(F.sum("n").alias("n")).toArrow())
     if not counted.num_rows:

@@ -13,13 +13,13 @@ from ledgerline.llm.expressions import bound
 SPACES = " \t\n\x0b\f\r"
 REPEAT_WINDOW = 3
 
-# Frequent function words of English, French, German and Spanish.
-STOP_WORDS = (
-    "a an and are as at be by for from in is it of on or that the this to was with "
-    "au avec dans de des du en est et la le les par pour qui sur un une "
-    "auf das dem den der die ein eine ist mit nicht sich und von zu "
-    "con del el es las lo los no para por que se su una y"
-).split()
+# Frequent function words by language; texts in other languages are not judged by them.
+STOP_WORDS = {
+    "en": "a an and are as at be by for from in is it of on or that the this to was with",
+    "fr": "au avec dans de des du en est et la le les par pour qui sur un une",
+    "de": "auf das dem den der die ein eine ist mit nicht sich und von zu",
+    "es": "con de del el en es la las lo los no para por que se su un una y",
+}
 
 
 @dataclass(frozen=True)
@@ -41,14 +41,14 @@ THRESHOLDS = (
 
 
 def verdict(thresholds: Sequence[Threshold]) -> Column:
-    """Whether every ratio is within its bounds; a ratio over nothing is 0."""
+    """Whether every ratio is within its bounds; a ratio over nothing is 0, a null count passes."""
     checks = F.lit(True)
     for t in thresholds:
         # Multiplied out, so that no division by zero can occur.
         count, per = F.col(t.count), F.col(t.per)
-        checks = checks & (count >= per * t.least)
+        checks = checks & F.coalesce(count >= per * t.least, F.lit(True))
         if t.most != float("inf"):
-            checks = checks & (count <= per * t.most)
+            checks = checks & F.coalesce(count <= per * t.most, F.lit(True))
     return checks
 
 
@@ -80,20 +80,26 @@ def text_statistics(docs: DataFrame) -> DataFrame:
 
     n_words, word_chars, n_symbols, n_stop_words, n_lines (with a word), n_dup_lines (equal
     to an earlier one) and n_repeat_words (in 3-word windows that occur more than once).
+    n_stop_words is null where column ``lang`` names a language without stop words here; texts
+    without a language, or tables without the column, count the stop words of all languages.
     """
+    listed = F.lit(True)
+    if "lang" in docs.columns:
+        listed = F.coalesce(F.col("lang").isin(list(STOP_WORDS)), F.lit(True))
+    stop_words = sorted(set(" ".join(STOP_WORDS.values()).split()))
     text = F.coalesce(F.col("text"), F.lit(""))
     trimmed = F.btrim(text, F.lit(SPACES))
     split = (docs.select("doc_id", text.alias("text"), F.when(
         trimmed != "", F.split(trimmed, r"[\x20\x09-\x0D]+"))
         .otherwise(F.array().cast("array<string>")).alias("words"),
-        F.filter(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(SPACES)) != "").alias("lines")))
+        F.filter(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(SPACES)) != "").alias("lines"), listed.alias("listed")))
     words = F.col("words")
     return split.select(
         "doc_id", F.size(words).cast("long").alias("n_words"),
         F.length(F.array_join(words, "")).cast("long").alias("word_chars"),
         (F.length("text") - F.length(F.regexp_replace("text", r"[#*$%&|<>]", "")))
         .cast("long").alias("n_symbols"),
-        F.size(F.filter(words, lambda w: F.lower(w).isin(STOP_WORDS))).cast("long")
+        F.when(F.col("listed"), F.size(F.filter(words, lambda w: F.lower(w).isin(stop_words))).cast("long"))
         .alias("n_stop_words"),
         F.size("lines").cast("long").alias("n_lines"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),

@@ -26,3 +26,13 @@ def test_odd_texts_and_nothing_to_learn_from(make_docs):
     assert [got[i] for i in range(1, 6)] == ["en", "und", "und", "und", "fr"] and got[6] != "und"
     assert language_id.learn_languages(docs.limit(0)) is None
     assert {r["lang_pred"] for r in language_id.identify_languages(docs, None).collect()} == {"und"}
+
+
+def test_many_copies_of_a_text_hide_no_other(make_docs):
+    """Made-up texts: one of them fills almost all rows of its language."""
+    copies = [(i, "same words again", "xx") for i in range(3000)]
+    others = [(9000 + i, f"zu und {i} mit der die das", "xx") for i in range(40)]
+    english = [(9900 + i, f"the {i} of that and this", "en") for i in range(40)]
+    trees = language_id.learn_languages(make_docs(copies + others + english), sample_per_language=60)
+    found = language_id.identify_languages(make_docs([(1, "und mit der die"), (2, "that and this")]), trees)
+    assert {r["doc_id"]: r["lang_pred"] for r in found.collect()} == {1: "xx", 2: "en"}

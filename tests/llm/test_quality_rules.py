@@ -37,3 +37,13 @@ def test_rules_keep_good_documents_and_find_most_junk(spark, small_dir):
     rows = judged.join(spark.read.parquet(f"{folder}/labels.parquet"), "doc_id").collect()
     good = [r["kept"] for r in rows if r["quality"] == 1]
     assert sum(good) >= 0.98 * len(good)
+    junk = [r["kept"] for r in rows if r["quality"] == 0]
+    assert junk and sum(junk) <= 0.5 * len(junk)
+
+
+def test_stop_words_judge_only_languages_that_have_some(make_docs):
+    """Made-up texts without any stop word."""
+    text = " ".join(f"slowo{i}" for i in range(80))
+    docs = make_docs([(1, text, "pl"), (2, text, "en"), (3, text, None)])
+    assert {r["doc_id"]: r["kept"] for r in judge_quality(docs).collect()} == {1: True, 2: False, 3: False}
+    assert not judge_quality(docs.drop("lang")).where("kept").count()
