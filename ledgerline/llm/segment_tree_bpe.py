@@ -31,8 +31,8 @@ from ledgerline.llm.batches import append_columns
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
                  r"|\s+(?!\S)|\s+")
 BLOCK_CHARS = 1 << 16     # characters split at a time
-TOGETHER = 1 << 18        # pieces looked up at a time
-KNOWN_PIECES = 1 << 19    # encoded pieces a task remembers
+TOGETHER = 1 << 17        # pieces looked up at a time
+KNOWN_PIECES = 1 << 18    # encoded pieces a task remembers
 SHORT_BYTES = 128         # pieces below this length are merged many at a time
 _CUT = re.compile(r"[^\W_](?=[ \n])")   # no piece runs across such a place
 _PLACE_BITS = 40
