@@ -86,8 +86,3 @@ def empty_as_null(df: DataFrame, cols: Iterable[str] | None = None) -> DataFrame
     targets = [c for c in string_cols if cols is None or c in set(cols)]
     return df.withColumns({c: F.when(F.col(c) == "", F.lit(None)).otherwise(F.col(c))
                            for c in targets})
-
-
-def replace_invalid_text(c: str | Column, replacement: str = "_") -> Column:
-    """Each U+FFFD (what a decoder leaves of an invalid byte sequence) becomes ``replacement``."""
-    return F.regexp_replace(col_or_name(c), "�", replacement)
