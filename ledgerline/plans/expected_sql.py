@@ -592,6 +592,16 @@ def _source_changes(table: str) -> str:
 SOURCE_CHANGE_AUDIT = " UNION ALL ".join(_source_changes(t) for t in COLUMNS)
 
 
+DISTINCT_CUSTOMERS_BY_PERIOD = warehouse_ctes("2025-01-01 00:00:00") + """,
+periods AS (SELECT unnest(['month', 'quarter', 'year']) AS period_type),
+days AS (SELECT DISTINCT period_type, CAST(date_trunc(period_type, orderdate) AS DATE) AS period_start,
+    CAST(orderdate AS DATE) AS day, productcode, customernumber FROM star, periods WHERE orderdate IS NOT NULL)
+SELECT period_type, period_start, productcode, count(DISTINCT customernumber) AS customers,
+    count(DISTINCT (day, customernumber)) AS customer_days
+FROM days GROUP BY GROUPING SETS ((period_type, period_start, productcode), (period_type, period_start))
+"""
+
+
 def expected_queries() -> dict[str, str]:
     """Every expected-result SQL by the name of the job it states."""
     out = {n: customer_branch_sql(n) for n in DAILY_MEASURES}
@@ -633,6 +643,7 @@ def expected_queries() -> dict[str, str]:
         "receivables_aging": RECEIVABLES_AGING,
         "products_ordered_together": PRODUCTS_ORDERED_TOGETHER,
         "source_change_audit": SOURCE_CHANGE_AUDIT,
+        "distinct_customers_by_period": DISTINCT_CUSTOMERS_BY_PERIOD,
         "backfill_customer_history": BACKFILL_CUSTOMER_HISTORY,
         "backfill_product_history": BACKFILL_PRODUCT_HISTORY,
     })

@@ -42,17 +42,20 @@ class Versions:
 
     ``prepare`` changes the images of a table before they become versions.  Days after
     ``until`` are left out unless ``later_days``; the last batch then speaks for them.
+    ``looks`` gives the days to look at the tables on, where these are not the batches.
     """
 
     def __init__(self, spark: SparkSession, source_dir: str, until: dt.date,
                  prepare: Callable[[DataFrame], DataFrame] = lambda images: images,
-                 later_days: bool = False):
+                 later_days: bool = False, looks: list[dt.date] | None = None):
         self.spark, self.source_dir, self.until = spark, source_dir, until
         self.prepare, self.later_days = prepare, later_days
-        days = [r["etl_batch_date"] for r in read_calendar(spark, source_dir)
-                .where(F.col("etl_batch_date") <= F.lit(until)).collect()]
-        # The last days belong to the warehouse as of ``until``, batch or not.
-        dates = sorted({*days, until})
+        if looks is None:
+            days = [r["etl_batch_date"] for r in read_calendar(spark, source_dir)
+                    .where(F.col("etl_batch_date") <= F.lit(until)).collect()]
+            # The last days belong to the warehouse as of ``until``, batch or not.
+            looks = [*days, until]
+        dates = sorted(set(looks))
         self.calendar = spark.createDataFrame(
             list(enumerate(dates, 1)), "etl_batch_no int, etl_batch_date date")
         self.first = dates[0]
