@@ -1,8 +1,8 @@
 """Near-duplicate embeddings by cross-polytope hashing with several probes per table.
 
 Vectors are rotated by random signs and fast Hadamard transforms.  The coordinate that
-is largest in size, with its sign, names the nearest corner of the cross-polytope; two
-such corners name a bucket.  Each vector also goes to the bucket of its next-best corner,
+is largest in size, with its sign, names the nearest corner of the cross-polytope; four
+such corners name a bucket, so that unrelated vectors hardly ever meet.  Each vector also goes to the bucket of its next-best corner,
 so near pairs that a boundary parts still meet.
 """
 
@@ -22,7 +22,7 @@ from ledgerline.llm.words import scramble
 
 MIN_COSINE = 0.98
 TABLES = 12
-CORNERS = 2    # corners of independent rotations that name a bucket
+CORNERS = 4    # corners of independent rotations that name a bucket
 TURNS = 3      # random signs and Hadamard transforms of one rotation
 
 
