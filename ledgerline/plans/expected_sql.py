@@ -558,6 +558,18 @@ SELECT customernumber, sum(amount), coalesce(sum(amount) FILTER (age <= 30), 0),
        coalesce(sum(amount) FILTER (age > 90 OR age IS NULL), 0)
 FROM unpaid WHERE amount > 0 GROUP BY 1"""
 
+ALLOCATE_STOCK_TO_OPEN_ORDERS = warehouse_ctes("2025-01-01 00:00:00") + """
+, waiting AS (SELECT l.ordernumber, l.productcode, CAST(o.requireddate AS DATE) AS required_day,
+                     l.quantityordered, greatest(coalesce(l.quantityordered, 0), 0) AS wanted,
+                     greatest(coalesce(p.quantityinstock, 0), 0) AS stock
+              FROM wh_lines l JOIN wh_orders o USING (ordernumber) JOIN wh_products p USING (productcode)
+              WHERE o.status IN ('In Process', 'On Hold'))
+, served AS (SELECT *, least(wanted, greatest(0, stock + wanted - sum(wanted) OVER (
+               PARTITION BY productcode ORDER BY required_day NULLS LAST, ordernumber))) AS allocated
+             FROM waiting)
+SELECT ordernumber, productcode, required_day, quantityordered, allocated, wanted - allocated,
+       bool_and(wanted = allocated) OVER (PARTITION BY ordernumber) FROM served"""
+
 PRODUCTS_ORDERED_TOGETHER = warehouse_ctes("2025-01-01 00:00:00") + """
 , has AS (SELECT DISTINCT ordernumber, productcode FROM star)
 , n AS (SELECT productcode, count(*) AS orders FROM has GROUP BY 1)
@@ -641,6 +653,7 @@ def expected_queries() -> dict[str, str]:
         "top_products_monthly": TOP_PRODUCTS_MONTHLY,
         "credit_limit_exposure": CREDIT_LIMIT_EXPOSURE,
         "receivables_aging": RECEIVABLES_AGING,
+        "allocate_stock_to_open_orders": ALLOCATE_STOCK_TO_OPEN_ORDERS,
         "products_ordered_together": PRODUCTS_ORDERED_TOGETHER,
         "source_change_audit": SOURCE_CHANGE_AUDIT,
         "distinct_customers_by_period": DISTINCT_CUSTOMERS_BY_PERIOD,

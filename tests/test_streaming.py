@@ -3,7 +3,7 @@ from decimal import Decimal
 
 from helpers import frame, ts
 from ledgerline.functions.latest import latest_per_key
-from ledgerline.streaming import current, jobs
+from ledgerline.streaming import current, jobs, sales
 
 
 def test_stream_keeps_latest_rows_and_totals_across_a_restart(spark, tmp_path):
@@ -31,3 +31,33 @@ def test_stream_keeps_latest_rows_and_totals_across_a_restart(spark, tmp_path):
                  for r in totals.collect())
     assert got == [(dt.date(2024, 7, 1), 1, 1, Decimal("5")), (dt.date(2024, 7, 2), 2, 1,
                                                                 Decimal("-1"))]
+
+
+def test_daily_sales_follow_orders_and_lines_in_any_order_of_arrival(spark, tmp_path):
+    dirs = {t: str(tmp_path / t) for t in sales.STREAMS}
+
+    def order(number, day, status, changed):
+        return {"ordernumber": number, "orderdate": ts(day), "status": status, "customernumber": 1,
+                "create_timestamp": ts(1), "update_timestamp": ts(changed)}
+
+    def line(number, product, quantity, price, changed):
+        return {"ordernumber": number, "productcode": product, "quantityordered": quantity,
+                "priceeach": price and Decimal(price), "create_timestamp": ts(1),
+                "update_timestamp": ts(changed)}
+
+    steps = [
+        # Lines first, one of an order that never comes, one without a price.
+        ([], [line(1, "a", 2, "10", 1), line(1, "b", 1, None, 1), line(9, "a", 5, "1", 1)], {}),
+        ([order(1, 1, "In Process", 1), order(2, 1, "Shipped", 1)], [], {1: (1, 20, 0)}),
+        ([], [line(2, "a", 1, "5", 1), line(1, "a", 3, "10", 2)], {1: (2, 35, 0)}),
+        # The order moves to another day and is cancelled; an outdated image changes nothing.
+        ([order(1, 3, "Cancelled", 4), order(2, 2, "Shipped", 1)],
+         [line(1, "a", 2, "10", 1)], {2: (1, 5, 0), 3: (1, 30, 30)}),
+    ]
+    for i, (orders, lines, want) in enumerate(steps):
+        for table, rows in (("orders", orders), ("orderdetails", lines)):
+            frame(spark, table, rows).coalesce(1).write.parquet(f"{dirs[table]}/arrival={i}")
+        sales.start(spark, dirs, str(tmp_path / "store"), str(tmp_path / "ck")).awaitTermination()
+        got = {r[0].day: tuple(r)[1:] for r in
+               sales.read_daily_sales(spark, str(tmp_path / "store")).collect()}
+        assert got == want
