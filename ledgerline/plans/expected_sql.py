@@ -142,19 +142,20 @@ def daily_customer_summary_sql(d: str = "2024-11-15", cut_day: str | None = None
             f" AS etl_batch_no, DATE '{d}' AS etl_batch_date FROM k " + " ".join(joins))
 
 
-def product_sql(d: str = "2024-11-15") -> dict[str, str]:
+def product_sql(d: str = "2024-11-15", cut_day: str | None = None) -> dict[str, str]:
+    cut_day = cut_day or d
     ordered = f"""
 SELECT CAST(orderdate AS DATE) AS summary_date, productcode,
        count(DISTINCT customernumber) AS customer_apd,
        sum(quantityordered * priceeach) AS product_cost_amount,
        sum(quantityordered * msrp) AS product_mrp_amount
-FROM star WHERE CAST(orderdate AS DATE) >= DATE '{d}' GROUP BY 1, 2"""
+FROM star WHERE CAST(orderdate AS DATE) >= DATE '{cut_day}' GROUP BY 1, 2"""
     cancelled = f"""
 SELECT CAST(cancelleddate AS DATE) AS summary_date, productcode,
        count(DISTINCT productcode) AS cancelled_product_qty,
        sum(quantityordered * priceeach) AS cancelled_cost_amount,
        sum(quantityordered * msrp) AS cancelled_mrp_amount, 1 AS cancelled_order_apd
-FROM star WHERE status = 'Cancelled' AND CAST(cancelleddate AS DATE) >= DATE '{d}'
+FROM star WHERE status = 'Cancelled' AND CAST(cancelleddate AS DATE) >= DATE '{cut_day}'
 GROUP BY 1, 2"""
     ctes = warehouse_ctes(_next_day(d))
     both = f"""
@@ -183,6 +184,18 @@ FROM o FULL OUTER JOIN c USING (summary_date, productcode)"""
             "daily_product_summary": ctes + both}
 
 
+def monthly_product_summary_sql(d: str = "2024-11-15") -> str:
+    daily = product_sql(d, cut_day=d[:8] + "01")["daily_product_summary"]
+    return f"""
+SELECT CAST(date_trunc('month', summary_date) AS DATE), productcode, sum(customer_apd),
+       CASE WHEN sum(customer_apd) > 0 THEN 1 ELSE 0 END, sum(product_cost_amount),
+       sum(product_mrp_amount), sum(cancelled_product_qty), sum(cancelled_cost_amount),
+       sum(cancelled_mrp_amount), sum(cancelled_order_apd),
+       CASE WHEN sum(cancelled_order_apd) > 0 THEN 1 ELSE 0 END, TIMESTAMP '{d} 00:00:00',
+       max(etl_batch_no), DATE '{d}'
+FROM ({daily}) daily GROUP BY 1, 2"""
+
+
 def monthly_customer_summary_sql(d: str = "2024-11-15") -> str:
     month = d[:8] + "01"
     daily = daily_customer_summary_sql(d, cut_day=month)
@@ -332,6 +345,106 @@ LOAD_CUSTOMERS = _two_batch_load(
      "creditlimit"], "dw_customer_id")
 
 
+# Per child table: (parent table, child column, parent key).
+PARENTS = {"employees": [("offices", "officecode", "officecode")],
+           "payments": [("customers", "customernumber", "customernumber")],
+           "orders": [("customers", "customernumber", "customernumber")],
+           "products": [("productlines", "productline", "productline")],
+           "orderdetails": [("orders", "ordernumber", "ordernumber"),
+                            ("products", "productcode", "productcode")]}
+TEXT = ("lastname", "firstname", "extension", "email", "officecode", "jobtitle", "status",
+        "productname", "productline", "productscale", "productvendor")
+
+
+def _loaded_ctes(table: str, day: str) -> list[str]:
+    """``dw_<table>``: its rows after the initial batch (2024-07-01) and one up to ``day``.
+
+    ``born`` is the batch that inserted a row, once all its parents were there; ``ins`` the image
+    and parent ids it was inserted with; ``batch`` the last one that staged or inserted it.
+    """
+    parents, keys = PARENTS.get(table, []), ", ".join(KEYS[table])
+    clean = ", ".join(f"nullif({c}, '') AS {c}" if c in TEXT and c not in KEYS[table] else c
+                      for c in COLUMNS[table])
+
+    def inserted(rows: str, born: int) -> str:
+        joins = "".join(f" JOIN dw_{p} ON s.{c} = dw_{p}.{k}" + (" AND dw_{}.born = 1".format(p)
+                        if born == 1 else "") for p, c, k in parents)
+        ids = "".join(f", dw_{p}.id AS {p}_id" for p, _, _ in parents)
+        return f"SELECT s.*{ids}, {born} AS born FROM {rows} s{joins}"
+
+    out = [cte for p, _, _ in parents for cte in _loaded_ctes(p, day)]
+    for n, cutoff, since in ((1, "2024-07-02 00:00:00", "0001-01-01"), (2, _next_day(day), "2024-07-02")):
+        out += [current_cte(table, cutoff).replace(f"cur_{table} AS", f"raw{n}_{table} AS", 1),
+                f"s{n}_{table} AS (SELECT {clean} FROM raw{n}_{table} "
+                f"WHERE update_timestamp >= TIMESTAMP '{since} 00:00:00')"]
+    return out + [
+        f"last_{table} AS (SELECT *, 2 AS staged FROM s2_{table} UNION ALL "
+        f"SELECT *, 1 FROM s1_{table} ANTI JOIN s2_{table} USING ({keys}))",
+        f"one_{table} AS ({inserted(f's1_{table}', 1)})",
+        f"ins_{table} AS (SELECT * FROM one_{table} UNION ALL " + inserted(
+            f"(SELECT * EXCLUDE (staged) FROM last_{table} ANTI JOIN one_{table} USING ({keys}))", 2)
+        + ")",
+        f"dw_{table} AS (SELECT l.*, i AS ins, i.born, greatest(l.staged, i.born) AS batch, "
+        f"row_number() OVER (ORDER BY i.born, {', '.join('l.' + k for k in KEYS[table])}) AS id "
+        f"FROM last_{table} l JOIN ins_{table} i USING ({keys}))"]
+
+
+def _loaded(table: str, columns: str, day: str = "2024-11-15") -> str:
+    return (f"WITH {', '.join(dict.fromkeys(_loaded_ctes(table, day)))} SELECT {columns}, "
+            f"CASE batch WHEN 1 THEN TIMESTAMP '2024-07-01' ELSE TIMESTAMP '{day}' END, batch, "
+            f"CASE batch WHEN 1 THEN DATE '2024-07-01' ELSE DATE '{day}' END FROM dw_{table} t")
+
+
+LOAD_EMPLOYEES = _loaded("employees", """
+employeenumber, lastname, firstname, extension, email, officecode, reportsto, jobtitle,
+ins.create_timestamp, update_timestamp, id, TRY_CAST(ins.officecode AS BIGINT),
+coalesce((SELECT m.id FROM dw_employees m WHERE m.employeenumber = t.reportsto),
+         (SELECT m.id FROM dw_employees m WHERE m.employeenumber = t.ins.reportsto
+          AND m.born = 1 AND t.born = 1))""")
+LOAD_PAYMENTS = _loaded("payments", """
+ins.customernumber, checknumber, paymentdate, amount, ins.customers_id, ins.create_timestamp,
+update_timestamp""")
+LOAD_ORDERS = _loaded("orders", """
+ordernumber, orderdate, requireddate, shippeddate, status, customernumber, cancelleddate, id,
+ins.customers_id, ins.create_timestamp, update_timestamp""")
+LOAD_PRODUCTLINES = _loaded("productlines", "productline, id, ins.create_timestamp, update_timestamp")
+LOAD_PRODUCTS = _loaded("products", """
+productcode, productname, productline, productscale, productvendor, quantityinstock, buyprice,
+msrp, id, ins.productlines_id, ins.create_timestamp, update_timestamp""")
+LOAD_ORDERDETAILS = _loaded("orderdetails", """
+ordernumber, productcode, quantityordered, priceeach, orderlinenumber, ins.orders_id,
+ins.products_id, ins.create_timestamp, update_timestamp""")
+
+RESOLVE_MANAGERS = "WITH " + current_cte("employees", "2024-11-16 00:00:00") + """
+, ids AS (SELECT *, row_number() OVER (ORDER BY employeenumber) AS id FROM cur_employees)
+SELECT e.employeenumber, e.reportsto, e.id, m.id
+FROM ids e LEFT JOIN ids m ON m.employeenumber = e.reportsto"""
+
+ASSIGN_SURROGATE_KEYS = """
+WITH firsts AS (SELECT customernumber, CASE WHEN min(update_timestamp) < TIMESTAMP '2024-07-02'
+                                            THEN 1 ELSE 2 END AS batch
+                FROM src_customers WHERE update_timestamp < TIMESTAMP '2024-11-16' GROUP BY 1)
+SELECT customernumber, row_number() OVER (ORDER BY batch, customernumber), batch FROM firsts"""
+
+EXTRACT_INCREMENTAL = "WITH " + current_cte("orders", "2024-11-16 00:00:00") + """
+SELECT * FROM cur_orders WHERE update_timestamp >= (
+  SELECT max(etl_batch_date) FROM batch_calendar WHERE etl_batch_date < DATE '2024-11-15')"""
+
+EXTRACT_SNAPSHOT = "WITH " + current_cte("customers", "2024-11-16 00:00:00") + """
+SELECT * FROM cur_customers"""
+
+# Empty texts come back from CSV as NULL.
+LAND_EXTRACTS_CSV = """
+SELECT customernumber, """ + ", ".join(
+    f"nullif({c}, '')" for c in COLUMNS["customers"][1:11]) + """,
+       salesrepemployeenumber, creditlimit, create_timestamp, update_timestamp FROM src_customers"""
+
+SALES_STAR_LINES = warehouse_ctes("2024-11-16 00:00:00") + """
+SELECT ordernumber, productcode, customernumber, CAST(orderdate AS DATE), status, country,
+       productline, quantityordered, priceeach, buyprice, msrp, quantityordered * priceeach
+FROM star JOIN cur_customers USING (customernumber)"""
+
+
 def _dedupe_by_time(table: str) -> str:
     """Per (key, update time), the greatest row: exact repeats count once."""
     cols = COLUMNS[table]
@@ -620,6 +733,7 @@ def expected_queries() -> dict[str, str]:
     out["daily_customer_summary"] = daily_customer_summary_sql()
     out.update(product_sql())
     out["monthly_customer_summary"] = monthly_customer_summary_sql()
+    out["monthly_product_summary"] = monthly_product_summary_sql()
     out.update({
         "order_status_snapshot": ORDER_STATUS_SNAPSHOT,
         "late_shipments_monthly": LATE_SHIPMENTS_MONTHLY,
@@ -636,6 +750,18 @@ def expected_queries() -> dict[str, str]:
         "top_customers_by_payments": TOP_CUSTOMERS_BY_PAYMENTS,
         "load_offices": LOAD_OFFICES,
         "load_customers": LOAD_CUSTOMERS,
+        "load_employees": LOAD_EMPLOYEES,
+        "load_payments": LOAD_PAYMENTS,
+        "load_orders": LOAD_ORDERS,
+        "load_productlines": LOAD_PRODUCTLINES,
+        "load_products": LOAD_PRODUCTS,
+        "load_orderdetails": LOAD_ORDERDETAILS,
+        "resolve_managers": RESOLVE_MANAGERS,
+        "assign_surrogate_keys": ASSIGN_SURROGATE_KEYS,
+        "extract_incremental": EXTRACT_INCREMENTAL,
+        "extract_snapshot": EXTRACT_SNAPSHOT,
+        "land_extracts_csv": LAND_EXTRACTS_CSV,
+        "sales_star_lines": SALES_STAR_LINES,
         "product_price_changes": PRODUCT_PRICE_CHANGES,
         "daily_order_status_transitions": DAILY_ORDER_STATUS_TRANSITIONS,
         "late_arriving_rows": LATE_ARRIVING_ROWS,
