@@ -58,7 +58,10 @@ def ntz_literal(value: dt.datetime | None) -> Column:
 
 
 def exact_text(c: str | Column, data_type: T.DataType) -> Column:
-    """A value as text: times always with six decimals, everything else as Spark writes it."""
+    """A value as text: days as ``yyyy-MM-dd``, times always with six decimals, everything else
+    as Spark writes it."""
+    if isinstance(data_type, T.DateType):
+        return format_day(c)
     text = col_or_name(c).cast(T.StringType())
     if not isinstance(data_type, (T.TimestampType, T.TimestampNTZType)):
         return text

@@ -107,12 +107,15 @@ class WarehouseStore:
         Rows are written to a fresh folder first and each partition folder is then
         renamed into place, so a partition version appears whole or not at all.
         A rerun of the same attempt skips partitions that already made it.
+
+        Rows are gathered by partition before they are written, so a partition gets few
+        files; adaptive execution splits the large ones over several tasks.
         """
         base = self.table_path(table)
         if self.written(table, version):
             return
         fresh = f"{self.root}/_writing/{table}-{uuid.uuid4().hex}"
-        (df.withColumn("part", part.cast("int"))
+        (df.withColumn("part", part.cast("int")).hint("rebalance", "part")
            .write.mode("errorifexists").partitionBy("part").parquet(fresh))
         for name in self._list(fresh):
             if not _PART_DIR.match(name):

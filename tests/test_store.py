@@ -1,4 +1,5 @@
 import datetime as dt
+import os
 import uuid
 
 from pyspark.sql import functions as F
@@ -27,3 +28,15 @@ def test_time_slices_leave_no_gap():
     bounds = [s.split("'")[1::2] for s in slices]
     assert bounds[0][0] == str(start) and bounds[-1][1] == str(end) and len(slices) == 7
     assert all(a[1] == b[0] for a, b in zip(bounds, bounds[1:]))
+
+
+def test_a_partition_is_written_to_few_files(spark, tmp_path):
+    store = WarehouseStore(spark, str(tmp_path / "store"))
+    rows = spark.range(0, 1000, 1, 8)
+    store.write_parts("numbers", rows, F.col("id") % 3, [0, 1, 2, 3], "v1")
+    store.commit("v1")
+    leaves = store.current_leaves("numbers")
+    assert len(leaves) == 3     # part 3 stayed empty
+    for leaf in leaves:
+        assert len([name for name in os.listdir(leaf) if name.endswith(".parquet")]) == 1
+    assert store.read("numbers", rows.schema).agg(F.sum("id")).first()[0] == 499_500
