@@ -1,8 +1,9 @@
 """Distinct numbers that add up: exact counts over long periods from stored daily sets.
 
 A day's distinct customers can't be summed to a month's, as most customers return.  Kept as
-bitmaps they can be united.  A set is one row per 32,768 consecutive numbers that it touches,
-with a bit for each, so its size is bounded whatever the number of rows behind it.
+sets they can be united.  A set is one row per 64 consecutive numbers that it touches, with a
+bit for each in a 64-bit number.  So a set never has more rows than members, however thinly
+they are spread, and its size is bounded whatever the number of rows behind it.
 """
 
 from __future__ import annotations
@@ -15,17 +16,18 @@ from pyspark.sql import functions as F
 
 def distinct_sets(rows: DataFrame, keys: Sequence[str], number: str) -> DataFrame:
     """(keys, bucket, members): the set of different values of ``number`` per key; null is none."""
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col(number).bitwiseAND(F.lit(63)).cast("int"))
     return (rows.where(F.col(number).isNotNull())
-            .groupBy(*keys, F.bitmap_bucket_number(number).alias("bucket"))
-            .agg(F.bitmap_construct_agg(F.bitmap_bit_position(number)).alias("members")))
+            .groupBy(*keys, F.shiftright(number, 6).alias("bucket"))
+            .agg(F.bit_or(bit).alias("members")))
 
 
 def union_sets(sets: DataFrame, keys: Sequence[str | Column], **sums: Column) -> DataFrame:
     """Unite the sets that fall on one key, and add up ``sums`` beside them."""
     return sets.groupBy(*keys, "bucket").agg(
-        F.bitmap_or_agg("members").alias("members"), *[F.sum(c).alias(n) for n, c in sums.items()])
+        F.bit_or("members").alias("members"), *[F.sum(c).alias(n) for n, c in sums.items()])
 
 
 def set_size() -> Column:
     """How many members a row of a set has."""
-    return F.bitmap_count("members")
+    return F.bit_count("members")

@@ -24,7 +24,7 @@ def store_daily_customers(lines: DataFrame, path: str) -> None:
     products = distinct_sets(lines.where("order_day IS NOT NULL"), ["order_day", "productcode"], "customernumber")
     every = union_sets(products, ["order_day"]).withColumn("productcode", F.lit(None).cast("string"))
     (products.unionByName(every).withColumn("order_month", month_start("order_day"))
-     .repartition("order_month", F.pmod(F.xxhash64("productcode"), F.lit(16)))
+     .repartition("order_month", F.pmod(F.xxhash64("productcode", "bucket"), F.lit(16)))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("order_month").parquet(path))
 
 
