@@ -9,6 +9,7 @@ parents); jobs over "current rows" take every key's latest image of all time.
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -490,16 +491,21 @@ def late_arriving_rows(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def approx_distinct_customers_by_product_month(spark: SparkSession, source_dir: str,
                                                rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct customers per product and month (HyperLogLog++ sketches)."""
+    """Estimated distinct customers per product and month (HyperLogLog sketches).
+
+    Most products have few customers in a month.  These sketches start as short lists and grow
+    with what they hold, so many small groups take little memory.
+    """
     orders = (current_table(spark, source_dir, "orders", None)
               .where(F.col("orderdate").isNotNull())
               .select("ordernumber", "customernumber", month_start("orderdate").alias("order_month")))
     lines = current_table(spark, source_dir, "orderdetails", None).select("ordernumber",
                                                                           "productcode")
+    # 2^k registers have a standard error of 1.04 / sqrt(2^k).
+    sketch = F.hll_sketch_agg("customernumber", min(21, max(4, math.ceil(2 * math.log2(1.04 / rsd)))))
     return (lines.join(orders, "ordernumber")
             .groupBy("order_month", "productcode")
-            .agg(F.approx_count_distinct("customernumber", rsd).cast("double")
-                 .alias("customers_est")))
+            .agg(F.hll_sketch_estimate(sketch).cast("double").alias("customers_est")))
 
 
 def approx_ship_days_quantiles(spark: SparkSession, source_dir: str,
