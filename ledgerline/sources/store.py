@@ -100,7 +100,7 @@ class WarehouseStore:
         return df.select(*schema.fieldNames())
 
     def write_parts(self, table: str, df: DataFrame, part: Column, touched: list[int],
-                    version: str) -> None:
+                    version: str, gathered: bool = False) -> None:
         """Write ``df`` (all rows of the touched partitions) as ``version`` of those
         partitions; touched partitions left without rows get an empty version.
 
@@ -109,14 +109,17 @@ class WarehouseStore:
         A rerun of the same attempt skips partitions that already made it.
 
         Rows are gathered by partition before they are written, so a partition gets few
-        files; adaptive execution splits the large ones over several tasks.
+        files; adaptive execution splits the large ones over several tasks.  ``gathered`` says
+        that they are already.
         """
         base = self.table_path(table)
         if self.written(table, version):
             return
         fresh = f"{self.root}/_writing/{table}-{uuid.uuid4().hex}"
-        (df.withColumn("part", part.cast("int")).hint("rebalance", "part")
-           .write.mode("errorifexists").partitionBy("part").parquet(fresh))
+        rows = df.withColumn("part", part.cast("int"))
+        if not gathered:
+            rows = rows.hint("rebalance", "part")
+        rows.write.mode("errorifexists").partitionBy("part").parquet(fresh)
         for name in self._list(fresh):
             if not _PART_DIR.match(name):
                 continue

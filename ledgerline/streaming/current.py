@@ -22,10 +22,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerline.functions.latest import latest_per_key
 from ledgerline.sources.store import WarehouseStore
+from ledgerline.streaming.merge import merge_rows, read_merged
 
-KEY_BUCKETS = 16
+KEY_BUCKETS = 64
 
 
 @dataclass(frozen=True)
@@ -85,25 +85,16 @@ def apply_micro_batch(store: WarehouseStore, stream: KeyedStream, rows: DataFram
     version = f"{stream.current_table}-{run}-{batch_id:08d}"
     if version in store.committed():
         return                                   # a replay of a committed micro-batch
-    rows = latest_per_key(rows.select(*stream.schema.fieldNames()), stream.key)
     bucket = stream.bucket()
     touched = sorted(int(r[0]) for r in rows.select(bucket).distinct().collect())
-    if not touched:
-        store.commit(version)
-        return
-    in_touched = store.read(stream.current_table, stream.schema, pending=version, parts=touched)
-    merged = latest_per_key(in_touched.unionByName(rows), stream.key)
-    keys = list(stream.key)
-    old = in_touched.join(rows.select(*keys), keys, "left_semi")
-    new = merged.join(rows.select(*keys), keys, "left_semi")
-    # Keys whose current row actually changed.
-    changed_old = old.exceptAll(new)
-    changed_new = new.exceptAll(old)
-    for totals in stream.totals:
-        delta = (_contributions(changed_new, totals, 1)
-                 .unionByName(_contributions(changed_old, totals, -1)))
-        _apply_delta(store, totals, stream.schema, delta, version)
-    store.write_parts(stream.current_table, merged, bucket, touched, version)
+    if touched:
+        merge_rows(store, stream.current_table, stream.schema, stream.key, rows, bucket, touched, version)
+        changed = read_merged(store, stream.current_table, stream.schema, stream.key, touched,
+                              version).where("_changed")
+        before = changed.where(F.col("_before").isNotNull()).select(*stream.key, "_before.*")
+        for totals in stream.totals:
+            delta = _contributions(changed, totals, 1).unionByName(_contributions(before, totals, -1))
+            _apply_delta(store, totals, stream.schema, delta, version)
     store.commit(version)
 
 
@@ -114,14 +105,14 @@ def _apply_delta(store: WarehouseStore, totals: DailyTotals, current_schema: T.S
     months = sorted(int(r[0]) for r in delta.select(part).distinct().collect())
     if not months:
         return
-    keys = [totals.day, *totals.group]
-    stored = store.read(totals.name, schema, pending=version, parts=months)
+    stored = store.read(totals.name, schema, parts=months)
     summed = (stored.unionByName(delta.select(*schema.fieldNames()))
-              .groupBy(*keys)
+              .withColumn("part", part).repartition("part")
+              .groupBy("part", totals.day, *totals.group)
               .agg(F.sum(totals.count_col).alias(totals.count_col),
                    *[F.sum(n).cast(t).alias(n) for n, _, t in totals.sums])
               .where(F.col(totals.count_col) != 0))
-    store.write_parts(totals.name, summed.select(*schema.fieldNames()), part, months, version)
+    store.write_parts(totals.name, summed, F.col("part"), months, version, gathered=True)
 
 
 def start(spark: SparkSession, stream: KeyedStream, source_dir: str, store_root: str,

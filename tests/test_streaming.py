@@ -1,9 +1,14 @@
 import datetime as dt
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 from helpers import frame, ts
 from ledgerline.functions.latest import latest_per_key
+from ledgerline.schemas import SOURCE_SCHEMAS
+from ledgerline.sources.store import WarehouseStore
 from ledgerline.streaming import current, jobs, sales
+from ledgerline.streaming.merge import merge_rows, read_merged
 
 
 def test_stream_keeps_latest_rows_and_totals_across_a_restart(spark, tmp_path):
@@ -61,3 +66,24 @@ def test_daily_sales_follow_orders_and_lines_in_any_order_of_arrival(spark, tmp_
         got = {r[0].day: tuple(r)[1:] for r in
                sales.read_daily_sales(spark, str(tmp_path / "store")).collect()}
         assert got == want
+
+
+def test_merged_rows_tell_what_a_batch_replaced(spark, tmp_path):
+    store, schema, key = WarehouseStore(spark, str(tmp_path)), SOURCE_SCHEMAS["payments"], ("checknumber",)
+
+    def payments(*rows):   # made-up payments: number, amount, day of the change
+        return frame(spark, "payments", [{"customernumber": 1, "checknumber": n, "amount": Decimal(a),
+                                          "create_timestamp": ts(1), "update_timestamp": ts(c)} for n, a, c in rows])
+
+    def merged(version, rows):
+        merge_rows(store, "payments", schema, key, rows, F.lit(0), [0], version)
+        return {r["checknumber"]: (r["amount"], r["_changed"], r["_before"] and r["_before"]["amount"])
+                for r in read_merged(store, "payments", schema, key, [0], version).collect()}
+
+    assert merged("v1", payments(("A", 5, 1), ("B", 7, 2))) == {"A": (5, True, None), "B": (7, True, None)}
+    store.commit("v1")
+    # A is corrected, an outdated image and a repeat of B change nothing.
+    want = {"A": (6, True, 5), "B": (7, False, None), "C": (1, True, None)}
+    assert merged("v2", payments(("A", 6, 3), ("B", 9, 1), ("B", 7, 2), ("C", 1, 3))) == want
+    # The unfinished version is not merged with when another takes its place.
+    assert merged("v3", payments(("A", 6, 3), ("C", 1, 3))) == want
