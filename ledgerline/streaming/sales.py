@@ -2,8 +2,8 @@
 
 Both streams feed one query, so a micro-batch holds rows of both and its progress is saved in
 one checkpoint.  An order's lines may arrive long before or after the order itself: current
-orders and current lines are both stored by range of order numbers, and each micro-batch looks
-up the stored rows of just the orders it touches.  What these orders counted for before the
+orders and current lines are both stored by range of order numbers, and each micro-batch merges
+its rows into just the ranges it touches.  What these orders counted for before the
 batch is taken off the daily totals and what they count for now is added, so an order that
 changes its day or status moves its whole amount, and only days that changed are written.
 
@@ -15,14 +15,14 @@ from __future__ import annotations
 
 import threading
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerline.functions.columns import SUM_MONEY, cast_date, extended_amount
-from ledgerline.functions.latest import latest_per_key
 from ledgerline.schemas import SOURCE_SCHEMAS, SPECS
 from ledgerline.sources.store import WarehouseStore
+from ledgerline.streaming.merge import merge_rows, read_merged
 
 STREAMS = ("orders", "orderdetails")
 ORDERS_PER_PART = 100_000
@@ -32,17 +32,34 @@ DAILY_SALES = T.StructType([
 MEASURES = DAILY_SALES.fieldNames()[1:]
 
 
-def _sales(orders: DataFrame, lines: DataFrame, sign: int) -> DataFrame:
-    """What each dated order with lines adds to its day, times ``sign``."""
-    amounts = lines.groupBy("ordernumber").agg(F.coalesce(
-        F.sum(extended_amount("quantityordered", "priceeach")), F.lit(0)).alias("amount"))
-    amount = (F.col("amount") * F.lit(sign)).cast(SUM_MONEY)
-    return (orders.where(F.col("orderdate").isNotNull()).join(amounts, "ordernumber")
-            .select(cast_date("orderdate").alias("order_day"),
-                    F.lit(sign).cast("bigint").alias("order_count"),
-                    amount.alias("ordered_amount"),
-                    F.when(F.col("status") == "Cancelled", amount).otherwise(F.lit(0))
-                    .cast(SUM_MONEY).alias("cancelled_amount")))
+def _moved(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """What each changed order counted for before, taken off its day, and what it counts for now."""
+    def amount(image: str) -> Column:
+        return extended_amount(f"{image}quantityordered", f"{image}priceeach")
+
+    # A line that did not change was the same before.
+    existed = ~F.col("_changed") | F.col("_before").isNotNull()
+    by_order = lines.groupBy("ordernumber").agg(
+        F.bool_or("_changed").alias("_lines_changed"), F.coalesce(F.sum(amount("")), F.lit(0)).alias("_amount_now"),
+        F.bool_or(existed).alias("_had_lines"),
+        F.coalesce(F.sum(F.when(F.col("_changed"), amount("_before.")).otherwise(amount(""))), F.lit(0))
+        .alias("_amount_before"))
+
+    def counted(order: Column, day: Column, status: Column, amount_col: str, sign: int) -> Column:
+        amount = (F.col(amount_col) * F.lit(sign)).cast(SUM_MONEY)
+        return F.when(order & day.isNotNull(), F.struct(
+            cast_date(day).alias("order_day"), F.lit(sign).cast("bigint").alias("order_count"),
+            amount.alias("ordered_amount"),
+            F.when(status == "Cancelled", amount).otherwise(F.lit(0)).cast(SUM_MONEY).alias("cancelled_amount")))
+
+    def was(column: str) -> Column:
+        return F.when(F.col("_changed"), F.col(f"_before.{column}")).otherwise(F.col(column))
+
+    both = F.array_compact(F.array(
+        counted(F.col("_had_lines"), was("orderdate"), was("status"), "_amount_before", -1),
+        counted(F.lit(True), F.col("orderdate"), F.col("status"), "_amount_now", 1)))
+    return (orders.join(by_order, "ordernumber").where(F.col("_changed") | F.col("_lines_changed"))
+            .select(F.explode(both).alias("_counted")).select("_counted.*"))
 
 
 def _summed(rows: DataFrame) -> DataFrame:
@@ -57,21 +74,14 @@ def apply_micro_batch(store: WarehouseStore, rows: DataFrame, batch_id: int, run
     if version in store.committed():
         return                                   # a replay of a committed micro-batch
     part = F.floor(F.col("ordernumber") / F.lit(ORDERS_PER_PART)).cast("int")
-    new = {t: latest_per_key(rows.where(F.col(t).isNotNull()).select(f"{t}.*"), SPECS[t].key)
-           for t in STREAMS}
+    new = {t: rows.where(F.col(t).isNotNull()).select(f"{t}.*").where("ordernumber IS NOT NULL") for t in STREAMS}
     touched = {t: [r[0] for r in new[t].select(part).distinct().collect()] for t in STREAMS}
     around = sorted(set().union(*touched.values()))
-    stored = {t: store.read(t, SOURCE_SCHEMAS[t], parts=around) for t in STREAMS}
-    merged = {t: latest_per_key(stored[t].unionByName(new[t]), SPECS[t].key) for t in STREAMS}
-
-    changed = (new["orders"].select("ordernumber")
-               .unionByName(new["orderdetails"].select("ordernumber")).distinct())
-
-    def of_changed(tables: dict[str, DataFrame]) -> list[DataFrame]:
-        return [tables[t].join(changed, "ordernumber", "left_semi") for t in STREAMS]
-
-    delta = _summed(_sales(*of_changed(stored), -1).unionByName(_sales(*of_changed(merged), 1)))
-    delta = delta.where(" OR ".join(f"{m} <> 0" for m in MEASURES)).persist()
+    for t in STREAMS:
+        if touched[t]:
+            merge_rows(store, t, SOURCE_SCHEMAS[t], SPECS[t].key, new[t], part, touched[t], version)
+    merged = [read_merged(store, t, SOURCE_SCHEMAS[t], SPECS[t].key, around, version) for t in STREAMS]
+    delta = _summed(_moved(*merged)).where(" OR ".join(f"{m} <> 0" for m in MEASURES)).persist()
     try:
         month = F.year("order_day") * 100 + F.month("order_day")
         months = [r[0] for r in delta.select(month).distinct().collect()]
@@ -81,9 +91,6 @@ def apply_micro_batch(store: WarehouseStore, rows: DataFrame, batch_id: int, run
                           month, months, version)
     finally:
         delta.unpersist()
-    for t in STREAMS:
-        in_touched = part.isin(touched[t]) if touched[t] else F.lit(False)
-        store.write_parts(t, merged[t].where(in_touched), part, touched[t], version)
     store.commit(version)
 
 
