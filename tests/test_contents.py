@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 from helpers import data_dir
 from ledgerline.functions.columns import exact_text
 from ledgerline.plans import daily, loads
-from ledgerline.plans.contents import KEYS, refresh_warehouse_tables
-from ledgerline.plans.pipeline import WAREHOUSE_TABLES
+from ledgerline.plans.contents import KEYS, _changes, refresh_warehouse_tables, stored_versions
+from ledgerline.plans.pipeline import SCHEMAS, WAREHOUSE_TABLES
 from ledgerline.schemas import SPECS
+from ledgerline.sources.store import WarehouseStore
 
 
 def test_tables_hold_the_rows_of_their_own_load_jobs(spark):
@@ -36,3 +37,21 @@ def test_appended_summary_counts_every_day_twice(spark):
         F.count(F.lit(1)).alias("n"), F.count_distinct("dw_create_timestamp").alias("loads"),
         F.count_distinct(F.struct(*twice.columns[:-3], *twice.columns[-2:])).alias("kinds"))
     assert pairs.count() > 0 and pairs.where("n <> 2 OR loads <> 2 OR kinds <> 1").isEmpty()
+
+
+def test_an_attempt_is_compared_only_where_it_wrote(spark, tmp_path):
+    store, schema = WarehouseStore(spark, str(tmp_path / "store")), SCHEMAS["orders"]
+
+    def write(version, numbers, parts):
+        rows = spark.createDataFrame([(n,) for n in numbers], "src_ordernumber long")
+        rows = rows.select(*[(F.col(f.name) if f.name in rows.columns else F.lit(None)).cast(f.dataType)
+                             .alias(f.name) for f in schema])
+        store.write_parts("orders", rows, F.col("src_ordernumber") % 2, parts, version)
+        store.commit(version)
+        return stored_versions(store)["orders"]
+
+    first = write("v1", [0, 1, 2, 3], [0, 1])
+    second = write("v2", [1, 3, 5], [1])
+    assert [tuple(_changes(store, "orders", *s).first()) for s in (
+        (set(), first), (first, second), (second, second))] == [(4, 4), (5, 1), (5, 0)]
+    assert "LeftAnti" not in _changes(store, "orders", second, second)._jdf.queryExecution().toString()
