@@ -114,9 +114,12 @@ def _pick_latest(df: DataFrame, group: Sequence[str], ts_col: str) -> DataFrame:
 
 def images_by_batch(images: DataFrame, key: str | Sequence[str], calendar: DataFrame,
                     until: dt.date) -> DataFrame:
-    """Per key and batch that sees a new image of it, the image current in that batch."""
+    """Per key and batch that sees a new image of it, the image current in that batch.
+
+    The images are shuffled by key alone, so that windows over a key's batches need no second shuffle.
+    """
     keys = [key] if isinstance(key, str) else list(key)
-    return _pick_latest(batch_of_images(images, calendar, until),
+    return _pick_latest(batch_of_images(images, calendar, until).repartition(*keys),
                         [*keys, "etl_batch_no", "etl_batch_date"], "update_timestamp")
 
 

@@ -5,6 +5,7 @@ from ledgerline.functions.latest import current_as_of
 from ledgerline.operators.history import history_over_batches, history_schema, history_step
 from ledgerline.operators.upsert import empty_frame
 from ledgerline.plans.history import product_history
+from ledgerline.plans.restatement import Versions
 from ledgerline.schemas import MONEY
 
 
@@ -88,3 +89,9 @@ def test_product_loads_once_its_line_has_arrived(spark, tmp_path):
              for r in product_history(spark, str(tmp_path)).orderBy("productcode", "effective_from_date").collect()]
     assert found == [("A", money(5), 2, None), ("B", money(2), 3, None),
                      ("D", money(4), 1, 2), ("D", money(6), 2, None)]
+
+
+def test_versions_shuffle_the_images_once(spark, small_dir):
+    versions = Versions(spark, small_dir, dt.date(2024, 12, 31)).of("orders", "status")
+    plan = versions._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
