@@ -73,6 +73,14 @@ def first_order_days(versions: Versions, orders: DataFrame) -> DataFrame:
                         F.lead("day").over(by_day).alias("until")).where("summary_date IS NOT NULL")
 
 
+def _totals(states: DataFrame, keys: list[str], amounts: dict[str, Column]) -> DataFrame:
+    """Totals over time of keys with few states each.
+
+    The states are shuffled by key as they are, before they get a column per kind and amount.
+    """
+    return totals_over_time(states.repartition(*keys), keys, amounts)
+
+
 def _measured(kind: str, value: Column) -> Column:
     """The kind's value where the row has the kind, 0 elsewhere."""
     return F.when(F.col(kind) > 0, value).otherwise(F.lit(0))
@@ -115,7 +123,7 @@ def customer_rows(versions: Versions) -> DataFrame:
     kinds = ("ordered", "cancelled", "shipped", "paid", "new", "first")
     amounts = _of_kinds(kinds, {"sale": ("ordered", "cancelled", "shipped"), "cost": ("ordered",),
                                 "mrp": ("ordered",), "amount": ("paid",)})
-    states = totals_over_time(rows.where("summary_date IS NOT NULL"), ["summary_date", "customernumber"], amounts)
+    states = _totals(rows.where("summary_date IS NOT NULL"), ["summary_date", "customernumber"], amounts)
     one = F.lit(1)
     measures = {
         "order_count": F.col("ordered"), "order_apd": _measured("ordered", one),
@@ -137,13 +145,13 @@ def product_rows(versions: Versions) -> DataFrame:
     lines = materialize(_events(clip(lines, "_since", "_until"), ("ordered", "cancelled")))
     key = ["summary_date", "productcode"]
     # A customer counts once, from the first of its lines to the last.
-    customers = totals_over_time(lines.where("kind = 'ordered'"), [*key, "customernumber"], {"lines": F.lit(1)})
+    customers = _totals(lines.where("kind = 'ordered'"), [*key, "customernumber"], {"lines": F.lit(1)})
     rows = lines.select(*key, "since", "until", "kind", "sale", "mrp", *[
         F.when(F.col(c).isNotNull(), 1).otherwise(0).alias(known(c)) for c in ("sale", "mrp")])
     rows = rows.unionByName(customers.where("lines > 0").select(
         *key, "since", "until", F.lit("customer").alias("kind")), allowMissingColumns=True)
     both = ("ordered", "cancelled")
-    states = totals_over_time(rows, key, _of_kinds((*both, "customer"), {"sale": both, "mrp": both}))
+    states = _totals(rows, key, _of_kinds((*both, "customer"), {"sale": both, "mrp": both}))
 
     def amount(kind: str, name: str) -> Column:
         # Rows with both kinds take the larger of the sum and 0.

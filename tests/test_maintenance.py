@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from helpers import data_dir, frame, money, ts
 from ledgerline.operators import summaries as S
 from ledgerline.operators.timeline import totals_over_time
-from ledgerline.plans import daily
+from ledgerline.plans import daily, maintenance
 from ledgerline.plans.analytics import sales_star_lines
 from ledgerline.plans.maintenance import maintain_summaries
 from ledgerline.plans.restatement import KINDS, YEAR_END
@@ -93,3 +93,12 @@ def test_months_as_they_were_reported(spark, folder):
         assert {r.month: (r.orders, r.ordered, r.cancelled) for r in lines.collect()} == {
             month: (r.order_count, r.ordered_amount, r.cancelled_amount)
             for (seen, month), r in at.items() if seen == day}
+
+
+def _shuffles(df):
+    return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+
+
+def test_totals_of_many_keys_shuffle_the_states_once(spark):
+    states = spark.range(9).selectExpr("id AS k", "current_date() AS since", "CAST(NULL AS date) AS until")
+    assert _shuffles(maintenance._totals(states, ["k"], {"n": F.lit(1)})) == 1
