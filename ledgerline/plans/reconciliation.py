@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions.materialize import materialize
+from ledgerline.plans.pipeline import together
 from ledgerline.schemas import SPECS
 from ledgerline.sources.store import WarehouseStore
 
@@ -120,5 +121,12 @@ class StoredCopy:
 
 
 def reconcile(copies: dict[str, StoredCopy], sources: dict[str, DataFrame]) -> DataFrame:
-    """Correct the copy of every table; one row per key whose copy was wrong."""
-    return reduce(DataFrame.unionByName, [copy.correct(sources[table]) for table, copy in copies.items()])
+    """Correct the copy of every table; one row per key whose copy was wrong.
+
+    Tables are corrected at the same time.
+    """
+    wrong: dict[str, DataFrame] = {}
+    spark = next(iter(sources.values())).sparkSession
+    together(spark, *[lambda t=t, copy=copy: wrong.update({t: copy.correct(sources[t])})
+                      for t, copy in copies.items()])
+    return reduce(DataFrame.unionByName, [wrong[t] for t in copies])

@@ -1,9 +1,11 @@
 """Reconciling a stored copy with its source; the payments are made up for the test."""
 
+import threading
+
 from pyspark.sql import functions as F
 
 from helpers import frame, money, ts
-from ledgerline.plans.reconciliation import StoredCopy, in_ranges, key_bounds, range_of
+from ledgerline.plans.reconciliation import StoredCopy, in_ranges, key_bounds, range_of, reconcile
 from ledgerline.sources.store import WarehouseStore
 
 
@@ -43,3 +45,15 @@ def test_empty_copy_is_filled_and_empty_source_empties_it(spark, tmp_path):
     assert copy.read().count() == 2
     assert copy.correct(_payments(spark, {})).where(F.col("action") == "delete").count() == 2
     assert copy.read().count() == 0
+
+
+def test_tables_are_corrected_at_the_same_time(spark):
+    both = threading.Barrier(2, timeout=20)
+
+    class Copy:
+        def correct(self, source):
+            both.wait()      # fails if the other table isn't being corrected too
+            return source
+
+    tables = {"orders": spark.range(1), "payments": spark.range(2)}
+    assert reconcile({t: Copy() for t in tables}, tables).count() == 3
