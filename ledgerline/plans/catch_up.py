@@ -45,6 +45,7 @@ class CatchUp:
             F.date_add(F.lag("etl_batch_date").over(by_day), 1).alias("first_day"))))
         self.tables: dict[str, DataFrame] = {}    # with ``present``, the day of the loading batch
         self.held: dict[str, DataFrame] = {}
+        self.rows: dict[str, DataFrame] = {}      # all versions, loaded or not
         for table in LOAD_ORDER:
             self._load(table)
 
@@ -57,7 +58,8 @@ class CatchUp:
 
     def _load(self, table: str) -> None:
         spec, key = SPECS[table], list(SPECS[table].key)
-        rows = materialize(self.versions.of(table, *[c for c in spec.columns if c not in key]))
+        rows = self.rows[table] = materialize(
+            self.versions.of(table, *[c for c in spec.columns if c not in key]))
         fits, taken = rows.withColumn("present", F.col("since")), []
         for parent in spec.parents:
             columns = [F.col(pc).alias(cc) for pc, cc in zip(parent.parent_cols, parent.child_cols)]
@@ -109,6 +111,10 @@ class CatchUp:
     def daily_summaries(self) -> dict[str, DataFrame]:
         """Daily customer and product rows, each stamped with the batch that reported its day."""
         v = self.versions
+
+        def versions(table: str, *columns: str) -> DataFrame:
+            return self.rows[table].select(*SPECS[table].key, *columns, "since", "until")
+
         owner = {t: self.tables[t].select(F.col(SPECS[t].warehouse_key[0]).alias(SPECS[t].key[0]), "present",
                                           F.col("dw_customer_id").alias("customer_key"))
                  for t in ("orders", "payments")}
@@ -117,10 +123,10 @@ class CatchUp:
         products = self.tables["products"].select(F.col("src_productcode").alias("productcode"),
                                                   "dw_product_id", "present")
         star = star_by_day(
-            v, orders=v.of("orders", *ORDER_COLUMNS).join(owner["orders"], "ordernumber"),
-            lines=v.of("orderdetails", "quantityordered", "priceeach").join(lines, ["ordernumber", "productcode"]),
-            products=v.of("products", "buyprice", "msrp").join(products, "productcode"),
-            payments=v.of("payments", "paymentdate", "amount").join(owner["payments"], "checknumber"),
+            v, orders=versions("orders", *ORDER_COLUMNS).join(owner["orders"], "ordernumber"),
+            lines=versions("orderdetails", "quantityordered", "priceeach").join(lines, ["ordernumber", "productcode"]),
+            products=versions("products", "buyprice", "msrp").join(products, "productcode"),
+            payments=versions("payments", "paymentdate", "amount").join(owner["payments"], "checknumber"),
             customers=self.tables["customers"].select(F.col("dw_customer_id").alias("customer_key"),
                                                       F.col("src_create_timestamp").alias("created"), "present"))
         star.customer_out = "dw_customer_id"
